@@ -44,24 +44,42 @@ def flatten_attributes(meta: DataFrame, owner: str, keys: Mapping[str, str],
     value with the lowest meta_id and ``'last'`` the highest, even when that
     value is NULL; a missing key gives NULL.
 
-    The key filter reaches the Parquet scan; the pivot is a single
-    aggregation keyed by owner whose partial (map-side) step collapses
-    repeated keys before the shuffle, so a heavily repeated owner costs no
-    more than any other.
+    The key filter reaches the Parquet scan.  The first aggregation keeps one
+    (meta_id, value) per (owner, key) -- its map-side step collapses repeated
+    keys before the shuffle, so a heavily repeated owner costs no more than
+    any other -- and the second gathers each owner's at most ``len(keys)``
+    entries into a map that the columns read from.
     """
-    chooser = {"first": F.min_by, "last": F.max_by}[pick]
+    chooser = {"first": F.min, "last": F.max}[pick]
     key_list = list(keys)
-    wide = (meta.filter(F.col("meta_key").isin(key_list))
-            .groupBy(owner)
-            .pivot("meta_key", key_list)
-            .agg(chooser("meta_value", "meta_id")))
+    chosen = (meta.filter(F.col("meta_key").isin(key_list))
+              .groupBy(owner, "meta_key")
+              .agg(chooser(F.struct("meta_id", "meta_value")).alias("entry")))
+    wide = chosen.groupBy(owner).agg(
+        F.map_from_entries(F.collect_list(F.struct("meta_key", F.col("entry.meta_value")))).alias("attrs"))
     return wide.select(F.col(owner).alias(owner_alias or owner),
-                       *[F.col(f"`{key}`").alias(name) for key, name in keys.items()])
+                       *[F.col("attrs")[key].alias(name) for key, name in keys.items()])
 
 
 def item_attributes(item_meta: DataFrame) -> DataFrame:
-    """The eight export attributes of each order item, as untrimmed text."""
-    return flatten_attributes(item_meta, "order_item_id", ITEM_KEYS)
+    """The eight export attributes of each order item (lowest meta_id per key), as untrimmed text.
+
+    Two extra columns serve shipping items, which are priced by their
+    highest-meta_id cost: ``cost_last`` and ``has_cost`` (whether any cost row
+    exists, even one holding NULL).  Both come out of the same aggregation.
+    """
+    key_list = list(ITEM_KEYS)
+    entry = F.struct("meta_id", "meta_value")
+    chosen = (item_meta.filter(F.col("meta_key").isin(key_list))
+              .groupBy("order_item_id", "meta_key")
+              .agg(F.min(entry).alias("first"), F.max(entry).alias("last")))
+    wide = chosen.groupBy("order_item_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("meta_key", F.col("first.meta_value")))).alias("attrs"),
+        F.max(F.when(F.col("meta_key") == "cost", F.col("last"))).alias("last_cost"))
+    return wide.select("order_item_id",
+                       *[F.col("attrs")[key].alias(name) for key, name in ITEM_KEYS.items()],
+                       F.col("last_cost.meta_value").alias("cost_last"),
+                       F.col("last_cost").isNotNull().alias("has_cost"))
 
 
 def order_attributes(post_meta: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import plan_terms
 from orderloom.profiles import StoreProfile
 
 RECORDED_TYPES = ("regular", "shipping")
@@ -66,20 +67,21 @@ def _step(run_ts: dt.datetime):
     return step
 
 
-def subscription_rows(lines: DataFrame, plans: DataFrame, state: DataFrame,
-                      run_ts: dt.datetime) -> DataFrame:
+def subscription_rows(lines: DataFrame, state: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Final plan counters of each order touched by the run, with ``opened``.
 
-    ``lines`` are the run's order lines, ``plans`` the variation plan terms
-    (post_id, months, bonus, order_qty) and ``state`` each order's latest
+    ``lines`` are the run's order lines, carrying each line's ``plan_sku`` (the
+    variation's last stored SKU), and ``state`` each order's latest
     subscription ledger row.  Lines whose variation has no plan SKU are not
     recorded.  Without prior state the first line opens the plan; every
     further line advances it, and reaching the plan's months adds its bonus
     and clears the remainder.
     """
-    plan_lines = (lines.filter((F.col("line_type") == "subscription") & (F.col("order_id") != 0))
-                  .join(plans.select(F.col("post_id").alias("variation_id"), "months", "bonus", "order_qty"),
-                        "variation_id", "inner"))
+    plan_lines = (lines.filter((F.col("line_type") == "subscription") & (F.col("order_id") != 0)
+                               & F.col("plan_sku").isNotNull() & (F.col("plan_sku") != ""))
+                  .withColumn("terms", plan_terms("plan_sku"))
+                  .select("order_id", "invoice_no", "order_item_id", "terms.months", "terms.bonus",
+                          "terms.order_qty"))
     per_order = plan_lines.groupBy("order_id", "invoice_no").agg(
         F.array_sort(F.collect_list(F.struct("order_item_id", "months", "bonus", "order_qty"))).alias("steps"),
         F.max("order_item_id").alias("order_item_id"))

@@ -57,14 +57,15 @@ def line_type(item_type: Column, product_sku: Column) -> Column:
             .otherwise("regular"))
 
 
-def classified_lines(shop: Shop) -> DataFrame:
+def classified_lines(shop: Shop, skus: DataFrame | None = None) -> DataFrame:
     """Every exportable item with its attribute text, parsed ids, product SKU and line type.
 
-    Lines are kept whether or not their order has a header.
+    Lines are kept whether or not their order has a header.  ``skus`` may be
+    a materialized copy of ``lookups.skus``.
     """
     items = exportable_items(shop.order_items)
     attrs = item_attributes(shop.item_meta)
-    product_skus = lookups.skus(shop.post_meta).select(
+    product_skus = (lookups.skus(shop.post_meta) if skus is None else skus).select(
         F.col("post_id").alias("sku_post_id"), F.col("first_sku").alias("product_sku"))
     lines = (items.join(attrs, "order_item_id", "left")
              .withColumn("product_ref", as_integer("product_id"))
@@ -74,9 +75,9 @@ def classified_lines(shop: Shop) -> DataFrame:
             .withColumn("line_type", line_type(F.col("order_item_type"), F.col("product_sku"))))
 
 
-def lines_with_header(shop: Shop) -> DataFrame:
+def lines_with_header(shop: Shop, skus: DataFrame | None = None) -> DataFrame:
     """Classified lines whose order is a 'shop_order' post, with its date and status."""
-    return classified_lines(shop).join(order_headers(shop.posts), "order_id", "inner")
+    return classified_lines(shop, skus).join(order_headers(shop.posts), "order_id", "inner")
 
 
 def processed_keys(ledger: DataFrame) -> DataFrame:
@@ -91,14 +92,14 @@ def processed_keys(ledger: DataFrame) -> DataFrame:
             .dropDuplicates(["order_id", "line_type"]))
 
 
-def pending_lines(shop: Shop, ledger: DataFrame | None = None) -> DataFrame:
+def pending_lines(shop: Shop, ledger: DataFrame | None = None, skus: DataFrame | None = None) -> DataFrame:
     """Lines with a header whose (order, type) the ledger has not marked processed.
 
     The match is on order and type, not on the item, so a line added later to
     an order whose type is already recorded is not pending.
     """
     ledger = shop.ledger if ledger is None else ledger
-    return lines_with_header(shop).join(processed_keys(ledger), ["order_id", "line_type"], "left_anti")
+    return lines_with_header(shop, skus).join(processed_keys(ledger), ["order_id", "line_type"], "left_anti")
 
 
 def first_pending_items(pending: DataFrame) -> DataFrame:
@@ -124,9 +125,8 @@ def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile) -> Data
     items = shop.order_items.join(order_ids, "order_id", "left_semi")
     affiliates = lookups.order_affiliate_amounts(shop.referrals).join(order_ids, "order_id", "left_semi")
     context = (firsts.join(attrs, "order_id", "left")
-               .join(lookups.order_tax_codes(items), "order_id", "left")
-               .join(lookups.order_coupons(items), "order_id", "left")
-               .join(lookups.order_shipping_price(items, shop.item_meta), "order_id", "left")
+               .join(lookups.order_tax_and_coupon(items), "order_id", "left")
+               .join(lookups.last_shipping_of_lines(pending), "order_id", "left")
                .join(affiliates, "order_id", "left"))
     roles = lookups.customer_roles(shop.user_meta, profile.role_key)
     context = context.withColumn("customer_ref", as_integer("customer_user"))
@@ -158,16 +158,27 @@ def unit_price_text(total_text: Column, qty_text: Column) -> Column:
             .otherwise(number_text(price)))
 
 
-def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = None) -> DataFrame:
-    """The enriched record of every pending line, about sixty fields, for one store."""
-    pending = pending_lines(shop, ledger)
+def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = None,
+                pending: DataFrame | None = None, skus: DataFrame | None = None) -> DataFrame:
+    """The enriched record of every pending line, about sixty fields, for one store.
+
+    ``pending`` and ``skus`` may be materialized copies of ``pending_lines``
+    and ``lookups.skus``; otherwise they are computed and checkpointed to the
+    session's checkpoint folder, because several steps read them.
+    """
+    if skus is None:
+        skus = lookups.skus(shop.post_meta).checkpoint()
+    if pending is None:
+        pending = pending_lines(shop, ledger, skus).checkpoint()
     context = order_context(shop, pending, profile)
     lines = pending.join(context, "order_id", "inner")
+    variation_skus = skus.select(F.col("post_id").alias("var_post_id"),
+                                 F.col("first_sku").alias("variation_first_sku"),
+                                 F.col("last_sku").alias("plan_sku"))
+    lines = (lines.join(variation_skus, lines.variation_ref == variation_skus.var_post_id, "left")
+             .drop("var_post_id"))
     if profile.prefer_variation_sku:
-        variation_skus = lookups.skus(shop.post_meta).select(
-            F.col("post_id").alias("var_post_id"), F.col("first_sku").alias("variation_sku"))
-        lines = (lines.join(variation_skus, lines.variation_ref == variation_skus.var_post_id, "left")
-                 .drop("var_post_id"))
+        lines = lines.withColumn("variation_sku", F.col("variation_first_sku"))
     else:
         lines = lines.withColumn("variation_sku", F.lit(None).cast("string"))
 
@@ -179,7 +190,7 @@ def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = No
     else:
         is_flat = is_shipping & F.col("order_item_name").isin(*FLAT_RATE_NAMES)
         shipping_description = F.col("order_item_name")
-    priced_by_cost = is_flat & F.col("has_cost")
+    priced_by_cost = is_flat & F.coalesce(F.col("shipping_has_cost"), F.lit(False))
     model, warehouse_sku = _item_codes(profile)
     shipping_sku = F.when(is_flat, F.lit(FLAT_SHIPPING_SKU)).otherwise(F.lit(SHIPPING_SKU))
     own_price = unit_price(F.col("line_total"), F.col("qty"))
@@ -227,6 +238,7 @@ def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = No
         F.col("shipping_country").alias("ship_country"),
         F.col("product_sku").alias("sku"),
         "variation_sku",
+        "plan_sku",
         F.when(is_shipping, shipping_sku).otherwise(model).alias("model"),
         F.when(is_shipping, shipping_sku).otherwise(warehouse_sku).alias("warehouse_sku"),
         F.when(is_shipping, shipping_description).otherwise(F.col("order_item_name")).alias("description"),

@@ -51,6 +51,38 @@ def last_item_names(order_items: DataFrame, item_type: str, name_col: str,
             .groupBy("order_id").agg(*aggs))
 
 
+def order_tax_and_coupon(order_items: DataFrame) -> DataFrame:
+    """(order_id, tax_code, coupon_code) from one pass over tax and coupon items.
+
+    The tax code comes from the lowest-id tax item's label, the coupon from
+    the highest-id coupon item; either is NULL when the order has none.
+    """
+    is_tax = F.col("order_item_type") == "tax"
+    is_coupon = F.col("order_item_type") == "coupon"
+    name, item = F.col("order_item_name"), F.col("order_item_id")
+    return (order_items.filter(F.col("order_item_type").isin("tax", "coupon"))
+            .groupBy("order_id")
+            .agg(F.min_by(F.when(is_tax, name), F.when(is_tax, item)).alias("tax_label"),
+                 F.max_by(F.when(is_coupon, name), F.when(is_coupon, item)).alias("coupon_code"))
+            .select("order_id", tax_code("tax_label").alias("tax_code"), "coupon_code"))
+
+
+def last_shipping_of_lines(lines: DataFrame) -> DataFrame:
+    """(order_id, ship_item_id, shipping_code, shipping_cost, shipping_has_cost) from shipping lines.
+
+    ``lines`` must hold every shipping item of the orders concerned, with
+    ``cost_last`` and ``has_cost`` from the item attributes; pending lines do,
+    because lines are pending per order and type.
+    """
+    last = F.max_by(F.struct(F.col("order_item_id").alias("ship_item_id"),
+                             F.col("order_item_name").alias("shipping_code"),
+                             F.col("cost_last").alias("shipping_cost"),
+                             F.col("has_cost").alias("shipping_has_cost")),
+                    "order_item_id")
+    return (lines.filter(F.col("order_item_type") == "shipping")
+            .groupBy("order_id").agg(last.alias("s")).select("order_id", "s.*"))
+
+
 def order_coupons(order_items: DataFrame) -> DataFrame:
     """(order_id, coupon_code): the name of each order's last coupon item."""
     return last_item_names(order_items, "coupon", "coupon_code")

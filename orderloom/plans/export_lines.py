@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import as_double, as_integer, card_brand, unit_price
 from orderloom.operators import lookups
-from orderloom.operators.eav import ORDER_KEYS, item_attributes
+from orderloom.operators.eav import ITEM_KEYS, ORDER_KEYS, item_attributes
 from orderloom.operators.lines import (
     _item_codes,
     classified_lines,
@@ -53,7 +53,8 @@ def classify_lines(spark: SparkSession, shop_dir: str) -> DataFrame:
 def flatten_item_attributes(spark: SparkSession, shop_dir: str) -> DataFrame:
     """One row per order item with its eight export attributes as untrimmed text."""
     shop = read_shop(spark, shop_dir)
-    return shop.order_items.select("order_item_id").join(item_attributes(shop.item_meta), "order_item_id", "left")
+    attrs = item_attributes(shop.item_meta).select("order_item_id", *ITEM_KEYS.values())
+    return shop.order_items.select("order_item_id").join(attrs, "order_item_id", "left")
 
 
 def flatten_order_attributes(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -246,11 +247,9 @@ def shipping_lines(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Pending shipping items as the pseudo-product lines the feeds show (all shipping flat)."""
     shop = read_shop(spark, shop_dir)
     lines = pending(shop).filter(F.col("order_item_type") == "shipping")
-    order_ids = lines.select("order_id").distinct()
-    prices = lookups.order_shipping_price(shop.order_items.join(order_ids, "order_id", "left_semi"),
-                                          shop.item_meta)
-    cost_or_zero = F.when(F.col("has_cost"), F.col("shipping_cost")).otherwise(F.lit("0"))
-    return lines.join(prices, "order_id", "left").select(
+    prices = lookups.last_shipping_of_lines(lines)
+    cost_or_zero = F.when(F.col("shipping_has_cost"), F.col("shipping_cost")).otherwise(F.lit("0"))
+    return lines.drop("cost_last", "has_cost").join(prices, "order_id", "left").select(
         "order_item_id", "order_id",
         F.lit("SHIPPING - FLAT").alias("model"),
         F.lit("SHIPPING - FLAT").alias("warehouse_sku"),

@@ -135,7 +135,11 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
     ledger = store.read()
     lines_path = f"{work}/lines"
     if not fs.is_complete(spark, lines_path):
-        order_lines(shop, profile, ledger).write.mode("overwrite").parquet(lines_path)
+        lookups.skus(shop.post_meta).write.mode("overwrite").parquet(f"{work}/skus")
+        skus = spark.read.parquet(f"{work}/skus")
+        pending_lines(shop, ledger, skus).write.mode("overwrite").parquet(f"{work}/pending")
+        pending = spark.read.parquet(f"{work}/pending")
+        order_lines(shop, profile, pending=pending, skus=skus).write.mode("overwrite").parquet(lines_path)
     lines = spark.read.parquet(lines_path)
 
     summary = {"lines_scanned": exportable_items(shop.order_items).count(), **run_counts(lines, profile)}
@@ -154,9 +158,8 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
     if profile.track_subscriptions:
         touched = lines.filter(F.col("line_type") == "subscription").select("order_id").distinct()
         state = lookups.subscription_state(ledger.join(touched, "order_id", "left_semi"))
-        plans = lookups.subscription_plans(shop.post_meta)
         subs_path = f"{work}/subscriptions"
-        subscription_rows(lines, plans, state, run_ts).write.mode("overwrite").parquet(subs_path)
+        subscription_rows(lines, state, run_ts).write.mode("overwrite").parquet(subs_path)
         rows = rows.unionByName(spark.read.parquet(subs_path).drop("opened"))
     staged = f"{work}/ledger_rows"
     with_sequence(rows, store.max_seq()).select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(staged)
