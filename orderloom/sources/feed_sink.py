@@ -7,6 +7,8 @@ file holding the header row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from orderloom.operators.feeds import SORT_KEYS
@@ -22,10 +24,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A feed at most this long is written as one file, which is what most
-# receiving systems expect; longer feeds are range-partitioned on the sort
-# keys and written as ordered part files, each with its own header row.
-SINGLE_FILE_MAX_ROWS = 2_000_000
+# Rows per written part file.  A feed is range-partitioned on its sort keys
+# into ceil(rows / ROWS_PER_FILE) ordered part files, each with its own
+# header, so no task handles more than about this many rows; a small feed is
+# one file.
+ROWS_PER_FILE = 500_000
 
 
 def feed_path(root: str, feed: str, store: str, run_id: str) -> str:
@@ -34,18 +37,19 @@ def feed_path(root: str, feed: str, store: str, run_id: str) -> str:
 
 
 def write_feed(rows: DataFrame, path: str, expected_rows: int | None = None,
-               single_file_max_rows: int = SINGLE_FILE_MAX_ROWS, partitions: int | None = None) -> str:
+               rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write feed rows (carrying the sort keys) in file order to ``path``, replacing any earlier copy.
 
-    ``expected_rows``, when known, decides between one file and ordered part
-    files; unknown sizes take the part-file route.
+    Part files follow the key ranges, so reading them in name order gives the
+    feed in order.  Without ``expected_rows`` the session's default
+    parallelism sets the number of parts.
     """
     keys = list(SORT_KEYS)
-    if expected_rows is not None and expected_rows <= single_file_max_rows:
-        ordered = rows.repartition(1).sortWithinPartitions(*keys)
+    if expected_rows is None:
+        parts = rows.sparkSession.sparkContext.defaultParallelism
     else:
-        n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-        ordered = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        parts = max(1, math.ceil(expected_rows / rows_per_file))
+    ordered = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     ordered.drop(*keys).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 

@@ -5,10 +5,11 @@ shop tables are a static snapshot.  Every micro-batch:
 
 1. stages its items under ``arrived/batch_id=<n>`` (rewritten, not appended,
    when a batch is replayed after a restart);
-2. runs the ordinary export over everything that has arrived, as run
-   ``batch-<n>``: lines the ledger already handled are skipped, a batch left
-   with at most one pending line waits for later items, and otherwise feeds
-   are written before the ledger rows are committed.
+2. runs the ordinary export, as run ``batch-<n>``, over the arrived items of
+   the orders this batch touches and of those still waiting since the last
+   committed batch: lines the ledger already handled are skipped, a batch
+   left with at most one pending line waits for later items, and otherwise
+   feeds are written before the ledger rows are committed.
 
 The ledger is the only export state, and a run id is committed at most
 once, so a restart from the stream checkpoint neither loses nor repeats a
@@ -47,10 +48,17 @@ def start_export_stream(spark: SparkSession, items_source: str, shop: Shop, prof
     """Start the streaming export; returns the running query."""
     arrived_path = f"{layout.root}/arrived"
 
+    store = LedgerStore(spark, shop.ledger, layout.ledger_runs(profile.store))
+
     def export_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select(*ITEM_COLUMNS).write.mode("overwrite").parquet(f"{arrived_path}/batch_id={batch_id}")
-        arrived = spark.read.schema(ORDER_ITEMS).parquet(arrived_path).select(*ITEM_COLUMNS)
-        export_run(spark, shop.with_tables(order_items=arrived), profile, layout,
+        arrived = spark.read.parquet(arrived_path)
+        # Orders that can have new pending lines: those of this batch and of
+        # earlier batches still waiting since the last committed one.
+        since = last_committed_batch(store)
+        touched = arrived.filter(F.col("batch_id") > since).select("order_id").distinct()
+        items = arrived.join(touched, "order_id", "left_semi").select(*ITEM_COLUMNS)
+        export_run(spark, shop.with_tables(order_items=items), profile, layout,
                    run_ts=clock(), run_id=batch_run_id(batch_id))
 
     stream = (spark.readStream.schema(ORDER_ITEMS)
@@ -61,6 +69,12 @@ def start_export_stream(spark: SparkSession, items_source: str, shop: Shop, prof
     return writer.start()
 
 
+def last_committed_batch(store: LedgerStore) -> int:
+    """Id of the newest committed batch run, -1 before the first."""
+    ids = [int(run[len("batch-"):]) for run in store.committed_runs() if run.startswith("batch-")]
+    return max(ids, default=-1)
+
+
 def processed_pairs(spark: SparkSession, shop: Shop, layout: ExportLayout, store: str) -> DataFrame:
     """Distinct (order_id, order_type) pairs the ledger now marks processed."""
     ledger = LedgerStore(spark, shop.ledger, layout.ledger_runs(store)).read()

@@ -109,3 +109,18 @@ def test_no_plan_sku_means_no_counter_row(spark, scratch):
     rows = LedgerStore(spark, None, layout.ledger_runs("US")).run_rows(RUN_ID).collect()
     assert [(r["order_id"], r["order_qty"], r["processed_qty"], r["remaining_qty"]) for r in rows] == [
         (1, 0, 1, -1)]
+
+
+def test_long_feed_splits_into_ordered_parts(spark, scratch):
+    from orderloom.sources.feed_sink import write_feed
+    rows = spark.createDataFrame([(i, 0, f"row {i}") for i in range(40, 0, -1)],
+                                 "order_item_id long, row_seq int, Description string")
+    path = write_feed(rows, f"{scratch}/feed", expected_rows=40, rows_per_file=10)
+    parts = _files(path)
+    assert len(parts) == 4
+    seen = []
+    for part in parts:
+        lines = open(part, "rb").read().decode().split("\r\n")
+        assert lines[0] == '"Description"' and lines[-1] == ""
+        seen += [line.strip('"') for line in lines[1:-1]]
+    assert seen == [f"row {i}" for i in range(1, 41)]
