@@ -18,8 +18,9 @@ SLOW = {"export_run_us", "export_run_ca", "ledger_append_us", "ledger_append_exp
 def _job(name):
     for module in MODULES:
         mod = importlib.import_module(f"orderloom.plans.{module}")
-        if hasattr(mod, name):
-            return getattr(mod, name)
+        fn = getattr(mod, name, None)
+        if fn is not None and fn.__module__ == mod.__name__:
+            return fn
     if name == "export_stream_ingest":
         return importlib.import_module("orderloom.streaming.ingest").export_stream_ingest
     raise LookupError(name)
