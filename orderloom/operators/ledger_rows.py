@@ -104,11 +104,12 @@ def subscription_rows(lines: DataFrame, state: DataFrame, run_ts: dt.datetime) -
         F.col("prior").isNull().alias("opened"))
 
 
-def with_sequence(rows: DataFrame, after_seq: int) -> DataFrame:
+def with_sequence(rows: DataFrame, after_seq: int | Column) -> DataFrame:
     """Give appended rows ledger_seq values above every existing one.
 
     Each appended row stems from one order line (a plan row from its order's
     last plan line), so ``after_seq + order_item_id`` is unique within the
     run, greater than all earlier rows, and the same on every retry.
     """
-    return rows.withColumn("ledger_seq", F.lit(after_seq) + F.col("order_item_id"))
+    base = after_seq if isinstance(after_seq, Column) else F.lit(after_seq)
+    return rows.withColumn("ledger_seq", base + F.col("order_item_id"))

@@ -65,13 +65,21 @@ def classified_lines(shop: Shop, skus: DataFrame | None = None) -> DataFrame:
     """
     items = exportable_items(shop.order_items)
     attrs = item_attributes(shop.item_meta)
-    product_skus = (lookups.skus(shop.post_meta) if skus is None else skus).select(
-        F.col("post_id").alias("sku_post_id"), F.col("first_sku").alias("product_sku"))
-    lines = (items.join(attrs, "order_item_id", "left")
-             .withColumn("product_ref", as_integer("product_id"))
-             .withColumn("variation_ref", as_integer("variation_id")))
-    lines = lines.join(product_skus, lines.product_ref == product_skus.sku_post_id, "left")
-    return (lines.drop("sku_post_id")
+    skus = lookups.skus(shop.post_meta) if skus is None else skus
+    lines = items.join(attrs, "order_item_id", "left").withColumns({
+        "product_ref": as_integer("product_id"), "variation_ref": as_integer("variation_id")})
+    # The same SKU lookup, with the same columns kept, serves both joins, so
+    # Spark computes it once and reuses its exchange for the second join.
+    product, variation = skus.alias("product_sku_lookup"), skus.alias("variation_sku_lookup")
+    lines = (lines.alias("line")
+             .join(product, F.col("line.product_ref") == F.col("product_sku_lookup.post_id"), "left")
+             .join(variation, F.col("line.variation_ref") == F.col("variation_sku_lookup.post_id"), "left")
+             .select("line.*",
+                     F.col("product_sku_lookup.first_sku").alias("product_sku"),
+                     F.col("product_sku_lookup.last_sku").alias("product_last_sku"),
+                     F.col("variation_sku_lookup.first_sku").alias("variation_first_sku"),
+                     F.col("variation_sku_lookup.last_sku").alias("plan_sku")))
+    return (lines
             .withColumn("line_type", line_type(F.col("order_item_type"), F.col("product_sku"))))
 
 
@@ -162,21 +170,14 @@ def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = No
                 pending: DataFrame | None = None, skus: DataFrame | None = None) -> DataFrame:
     """The enriched record of every pending line, about sixty fields, for one store.
 
-    ``pending`` and ``skus`` may be materialized copies of ``pending_lines``
-    and ``lookups.skus``; otherwise they are computed and checkpointed to the
-    session's checkpoint folder, because several steps read them.
+    ``pending`` may be a materialized copy of ``pending_lines``; otherwise the
+    pending lines are computed and checkpointed to the session's checkpoint
+    folder, because the order context reads them several times.
     """
-    if skus is None:
-        skus = lookups.skus(shop.post_meta).checkpoint()
     if pending is None:
         pending = pending_lines(shop, ledger, skus).checkpoint()
     context = order_context(shop, pending, profile)
     lines = pending.join(context, "order_id", "inner")
-    variation_skus = skus.select(F.col("post_id").alias("var_post_id"),
-                                 F.col("first_sku").alias("variation_first_sku"),
-                                 F.col("last_sku").alias("plan_sku"))
-    lines = (lines.join(variation_skus, lines.variation_ref == variation_skus.var_post_id, "left")
-             .drop("var_post_id"))
     if profile.prefer_variation_sku:
         lines = lines.withColumn("variation_sku", F.col("variation_first_sku"))
     else:

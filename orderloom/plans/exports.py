@@ -135,11 +135,9 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
     ledger = store.read()
     lines_path = f"{work}/lines"
     if not fs.is_complete(spark, lines_path):
-        lookups.skus(shop.post_meta).write.mode("overwrite").parquet(f"{work}/skus")
-        skus = spark.read.parquet(f"{work}/skus")
-        pending_lines(shop, ledger, skus).write.mode("overwrite").parquet(f"{work}/pending")
+        pending_lines(shop, ledger).write.mode("overwrite").parquet(f"{work}/pending")
         pending = spark.read.parquet(f"{work}/pending")
-        order_lines(shop, profile, pending=pending, skus=skus).write.mode("overwrite").parquet(lines_path)
+        order_lines(shop, profile, pending=pending).write.mode("overwrite").parquet(lines_path)
     lines = spark.read.parquet(lines_path)
 
     summary = {"lines_scanned": exportable_items(shop.order_items).count(), **run_counts(lines, profile)}
@@ -162,7 +160,7 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
         subscription_rows(lines, state, run_ts).write.mode("overwrite").parquet(subs_path)
         rows = rows.unionByName(spark.read.parquet(subs_path).drop("opened"))
     staged = f"{work}/ledger_rows"
-    with_sequence(rows, store.max_seq()).select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(staged)
+    with_sequence(rows, store.max_seq_column()).select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(staged)
     _write_json(spark, f"{work}/summary", summary)
     if not stop_before_commit:
         store.commit(spark.read.parquet(staged), run_id)
@@ -285,10 +283,11 @@ def export_both_stores(spark: SparkSession, shop_dir: str,
 
 
 def _gated_lines(spark: SparkSession, shop_dir: str, profile: StoreProfile) -> DataFrame:
-    lines = order_lines(read_shop(spark, shop_dir), profile)
-    if lines.limit(profile.min_pending_lines).count() < profile.min_pending_lines:
-        lines = lines.limit(0)
-    return lines
+    shop = read_shop(spark, shop_dir)
+    pending = pending_lines(shop).checkpoint()
+    if pending.limit(profile.min_pending_lines).count() < profile.min_pending_lines:
+        pending = pending.limit(0)
+    return order_lines(shop, profile, pending=pending)
 
 
 def _feed(spark, shop_dir, profile, name) -> DataFrame:

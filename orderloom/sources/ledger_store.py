@@ -54,6 +54,10 @@ class LedgerStore:
         value = self.read().agg(F.max("ledger_seq")).first()[0]
         return int(value or 0)
 
+    def max_seq_column(self):
+        """The highest ledger_seq so far, as a scalar subquery evaluated inside the job using it."""
+        return self.read().select(F.coalesce(F.max("ledger_seq"), F.lit(0))).scalar()
+
     def commit(self, rows: DataFrame, run_id: str) -> None:
         """Append one run's rows atomically; committing the same run again replaces them."""
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER.fields]).withColumn(
