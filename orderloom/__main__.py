@@ -53,7 +53,7 @@ def main(argv=None) -> None:
                                      exports.ExportLayout(args.out), run_ts, args.run_id)
         print(json.dumps(summary))
     else:
-        _jobs()[args.name](spark, args.shop).write.mode("overwrite").parquet(args.out)
+        _jobs()[args.name](spark, args.shop).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

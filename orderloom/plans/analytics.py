@@ -225,3 +225,31 @@ def export_backlog_age(spark: SparkSession, shop_dir: str,
             .agg(F.count(F.lit(1)).alias("pending_lines"))
             .select("order_id", "post_status", "pending_lines",
                     F.floor(waited / F.lit(86_400_000_000)).cast("int").alias("days_waiting")))
+
+
+def refund_adjusted_product_sales(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Units and revenue per product and month of the original order, net of refunds.
+
+    Sales are line items of shop orders that were paid (completed or
+    processing) or later refunded; refunds are line items of refund posts,
+    counted in the month of the order they refund.
+    """
+    shop = read_shop(spark, shop_dir)
+    sold_statuses = shop_orders(shop).filter(
+        F.col("post_status").isin("wc-completed", "wc-processing", "wc-refunded"))
+    sales = (_paid_product_lines(shop, sold_statuses)
+             .groupBy(month_of("post_date").alias("month"), "product_id")
+             .agg(F.sum("qty").alias("sold_units"), F.sum("line_total").alias("sold_revenue")))
+    parents = shop_orders(shop).select(F.col("order_id").alias("post_parent"), F.col("post_date").alias("order_date"))
+    refund_posts = (shop.posts.filter(F.col("post_type") == "shop_order_refund")
+                    .select(F.col("id").alias("order_id"), "post_parent")
+                    .join(parents, "post_parent", "inner")
+                    .select("order_id", F.col("order_date").alias("post_date")))
+    refunds = (_paid_product_lines(shop, refund_posts)
+               .groupBy(month_of("post_date").alias("month"), "product_id")
+               .agg((-F.sum("qty")).alias("refunded_units"), (-F.sum("line_total")).alias("refunded_amount")))
+    both = sales.join(refunds, ["month", "product_id"], "full")
+    return both.select(
+        "month", "product_id", "sold_units", "sold_revenue", "refunded_units", "refunded_amount",
+        (F.coalesce("sold_units", F.lit(0)) - F.coalesce("refunded_units", F.lit(0))).alias("net_units"),
+        (F.coalesce("sold_revenue", F.lit(0)) - F.coalesce("refunded_amount", F.lit(0))).alias("net_revenue"))

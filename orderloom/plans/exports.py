@@ -42,7 +42,7 @@ from orderloom.profiles import CA, US, StoreProfile
 from orderloom.schemas import LEDGER_COLUMNS
 from orderloom.session import shared_work_root
 from orderloom.sources import fs
-from orderloom.sources.feed_sink import feed_path, write_feed
+from orderloom.sources.feed_sink import feed_path, read_feed, write_feed
 from orderloom.sources.ledger_store import LedgerStore
 from orderloom.sources.shop import Shop, read_shop
 from orderloom.sources.snapshot import stage_snapshot, table_counts
@@ -350,3 +350,19 @@ def feed_file_format(spark: SparkSession, shop_dir: str) -> DataFrame:
         return spark.createDataFrame([], "feed string, files long, header_lines long, data_lines long, crlf boolean")
     return feed_file_report(spark, layout, US.store, run_id_for(DEFAULT_RUN_TS))
 
+
+
+def feed_reconciliation(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Run a US export, then count what it wrote -- each feed file read back, and the
+    committed ledger rows -- against the counts the run reported."""
+    _, layout, summary = _run_once(spark, shop_dir, US, "feed_reconciliation")
+    run_id = run_id_for(DEFAULT_RUN_TS)
+    checks = []
+    for feed, key in (("warehouse", "warehouse_rows"), ("report", "report_rows"), ("payments", "payment_rows")):
+        path = layout.feed(feed, US.store, run_id)
+        written = read_feed(spark, path).count() if fs.exists(spark, path) else 0
+        checks.append((feed, summary[key], written))
+    committed = appended_rows(spark, layout, US, run_id).filter(F.col("order_type").isin(*RECORDED_TYPES)).count()
+    checks.append(("ledger", summary["ledger_rows"], committed))
+    rows = [(name, int(expected), int(written), int(expected) == int(written)) for name, expected, written in checks]
+    return spark.createDataFrame(rows, "item string, expected long, written long, matches boolean")

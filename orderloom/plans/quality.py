@@ -7,6 +7,8 @@ unpaid or late lines -- so they can be reviewed or held back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,14 +96,17 @@ def bad_numeric_rows(shop) -> DataFrame:
 
 
 def quarantine_bad_numeric(spark: SparkSession, shop_dir: str, out_path: str) -> DataFrame:
-    """Write the unparseable numeric attribute rows to their own table and return it."""
-    bad_numeric_rows(read_shop(spark, shop_dir)).write.mode("overwrite").parquet(out_path)
+    """Write the unparseable numeric attribute rows to a new table at ``out_path`` and return it.
+
+    An existing table at ``out_path`` is never replaced; the write fails instead.
+    """
+    bad_numeric_rows(read_shop(spark, shop_dir)).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
 def bad_numeric_attributes(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Quarantine numeric attribute values that do not parse, under the shared work folder."""
-    out = f"{shared_work_root(spark)}/quarantine/bad_numeric_attributes"
+    """Quarantine numeric attribute values that do not parse, in a new folder under the shared work folder."""
+    out = f"{shared_work_root(spark)}/orderloom/quarantine/bad_numeric_attributes/{uuid.uuid4().hex}"
     return quarantine_bad_numeric(spark, shop_dir, out)
 
 

@@ -124,3 +124,11 @@ def test_long_feed_splits_into_ordered_parts(spark, scratch):
         assert lines[0] == '"Description"' and lines[-1] == ""
         seen += [line.strip('"') for line in lines[1:-1]]
     assert seen == [f"row {i}" for i in range(1, 41)]
+
+
+def test_feed_reconciliation_counts_match(spark, data_dir):
+    from orderloom.plans.exports import feed_reconciliation
+    rows = {r["item"]: r for r in feed_reconciliation(spark, f"{data_dir}/sf0.001").collect()}
+    assert set(rows) == {"warehouse", "report", "payments", "ledger"}
+    assert all(r["matches"] for r in rows.values())
+    assert rows["payments"]["written"] > 0
