@@ -57,8 +57,8 @@ def flatten_attributes(meta: DataFrame, owner: str, keys: Mapping[str, str],
               .agg(chooser(F.struct("meta_id", "meta_value")).alias("entry")))
     wide = chosen.groupBy(owner).agg(
         F.map_from_entries(F.collect_list(F.struct("meta_key", F.col("entry.meta_value")))).alias("attrs"))
-    return wide.select(F.col(owner).alias(owner_alias or owner),
-                       *[F.col("attrs")[key].alias(name) for key, name in keys.items()])
+    return wide.selectExpr(f"`{owner}` AS `{owner_alias or owner}`",
+                           *[f"attrs['{key}'] AS `{name}`" for key, name in keys.items()])
 
 
 def item_attributes(item_meta: DataFrame) -> DataFrame:
@@ -76,10 +76,10 @@ def item_attributes(item_meta: DataFrame) -> DataFrame:
     wide = chosen.groupBy("order_item_id").agg(
         F.map_from_entries(F.collect_list(F.struct("meta_key", F.col("first.meta_value")))).alias("attrs"),
         F.max(F.when(F.col("meta_key") == "cost", F.col("last"))).alias("last_cost"))
-    return wide.select("order_item_id",
-                       *[F.col("attrs")[key].alias(name) for key, name in ITEM_KEYS.items()],
-                       F.col("last_cost.meta_value").alias("cost_last"),
-                       F.col("last_cost").isNotNull().alias("has_cost"))
+    return wide.selectExpr("order_item_id",
+                           *[f"attrs['{key}'] AS `{name}`" for key, name in ITEM_KEYS.items()],
+                           "last_cost.meta_value AS cost_last",
+                           "last_cost IS NOT NULL AS has_cost")
 
 
 def order_attributes(post_meta: DataFrame) -> DataFrame:

@@ -37,6 +37,39 @@ FLAT_SHIPPING_SKU = "SHIPPING - FLAT"
 SHIPPING_SKU = "SHIPPING"
 FLAT_RATE_NAMES = ("Flat Rate", "Wholesale Flat Rate")
 
+# The order-line record, in order: (field, column it comes from).  Fields
+# computed in ``order_lines`` name themselves as their source.
+RECORD_FIELDS = [
+    ("store", "store"), ("order_item_id", "order_item_id"), ("order_id", "order_id"),
+    ("invoice_no", "invoice_no"), ("order_item_type", "order_item_type"), ("line_type", "line_type"),
+    ("product_id_text", "product_id"), ("variation_id_text", "variation_id"),
+    ("product_id", "product_ref"), ("variation_id", "variation_ref"),
+    ("order_ts", "post_date"), ("status", "post_status"), ("order_total", "order_total"),
+    ("order_tax", "order_tax"), ("shipping_fee", "order_shipping"), ("currency_code", "order_currency"),
+    ("payment_method", "payment_method"), ("paid_date", "paid_date"), ("customer_id", "customer_user"),
+    ("user_role", "user_role"), ("email", "billing_email"), ("telephone", "billing_phone"),
+    ("bill_company", "billing_company"), ("bill_first", "billing_first_name"),
+    ("bill_last", "billing_last_name"), ("bill_addr1", "billing_address_1"),
+    ("bill_addr2", "billing_address_2"), ("bill_city", "billing_city"), ("bill_state", "billing_state"),
+    ("bill_zip", "billing_postcode"), ("bill_country", "billing_country"),
+    ("ship_company", "shipping_company"), ("ship_first", "shipping_first_name"),
+    ("ship_last", "shipping_last_name"), ("ship_addr1", "shipping_address_1"),
+    ("ship_addr2", "shipping_address_2"), ("ship_city", "shipping_city"), ("ship_state", "shipping_state"),
+    ("ship_zip", "shipping_postcode"), ("ship_country", "shipping_country"),
+    ("sku", "product_sku"), ("variation_sku", "variation_sku"), ("plan_sku", "plan_sku"),
+    ("model", "model"), ("warehouse_sku", "warehouse_sku"), ("description", "description"),
+    ("quantity", "quantity"), ("sub_total", "line_subtotal"), ("line_total", "line_total"),
+    ("item_tax", "item_tax"), ("unit_price", "unit_price"), ("unit_price_text", "unit_price_text"),
+    ("retail_price", "price"), ("wholesale_price", "wholesale_price"),
+    ("tax_code", "coalesce(tax_code, '')"), ("coupon_code", "coalesce(coupon_code, '')"),
+    ("affiliate_amount", "coalesce(affiliate_amount, '')"), ("shipping_method", "shipping_method"),
+    ("shipping_code", "coalesce(shipping_code, '')"), ("card_type", "wc_moneris_card_type"),
+    ("card_last4", "wc_moneris_account_four"), ("card_expiry", "wc_moneris_card_expiry_date"),
+    ("receipt_id", "wc_moneris_receipt_id"), ("reference_num", "wc_moneris_reference_num"),
+    ("card_brand", "card_brand"), ("is_first", "is_first"),
+    ("payment_flag", "CASE WHEN order_item_id = first_item_id THEN 'P' ELSE 'NP' END"),
+]
+
 
 def exportable_items(order_items: DataFrame) -> DataFrame:
     """Order items the export handles: product lines and shipping items (exact type match)."""
@@ -143,7 +176,7 @@ def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile) -> Data
             .withColumn("user_role", F.coalesce("role", F.lit(""))))
 
 
-def _item_codes(profile: StoreProfile) -> tuple[Column, Column]:
+def item_codes(profile: StoreProfile) -> tuple[Column, Column]:
     """(model, warehouse_sku) of a product line under the store's SKU rules."""
     product = strip_markers(F.col("product_sku"))
     variation = F.col("variation_sku")
@@ -192,82 +225,31 @@ def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = No
         is_flat = is_shipping & F.col("order_item_name").isin(*FLAT_RATE_NAMES)
         shipping_description = F.col("order_item_name")
     priced_by_cost = is_flat & F.coalesce(F.col("shipping_has_cost"), F.lit(False))
-    model, warehouse_sku = _item_codes(profile)
+    model, warehouse_sku = item_codes(profile)
     shipping_sku = F.when(is_flat, F.lit(FLAT_SHIPPING_SKU)).otherwise(F.lit(SHIPPING_SKU))
     own_price = unit_price(F.col("line_total"), F.col("qty"))
 
-    return lines.select(
-        F.lit(profile.store).alias("store"),
-        "order_item_id",
-        "order_id",
-        F.concat(F.lit(profile.invoice_prefix), F.col("order_id").cast("string")).alias("invoice_no"),
-        "order_item_type",
-        "line_type",
-        F.col("product_id").alias("product_id_text"),
-        F.col("variation_id").alias("variation_id_text"),
-        F.col("product_ref").alias("product_id"),
-        F.col("variation_ref").alias("variation_id"),
-        F.col("post_date").alias("order_ts"),
-        F.col("post_status").alias("status"),
-        F.col("order_total"),
-        F.col("order_tax"),
-        F.col("order_shipping").alias("shipping_fee"),
-        F.col("order_currency").alias("currency_code"),
-        "payment_method",
-        "paid_date",
-        F.col("customer_user").alias("customer_id"),
-        "user_role",
-        F.col("billing_email").alias("email"),
-        F.col("billing_phone").alias("telephone"),
-        F.col("billing_company").alias("bill_company"),
-        F.col("billing_first_name").alias("bill_first"),
-        F.col("billing_last_name").alias("bill_last"),
-        F.col("billing_address_1").alias("bill_addr1"),
-        F.col("billing_address_2").alias("bill_addr2"),
-        F.col("billing_city").alias("bill_city"),
-        F.col("billing_state").alias("bill_state"),
-        F.col("billing_postcode").alias("bill_zip"),
-        F.col("billing_country").alias("bill_country"),
-        F.col("shipping_company").alias("ship_company"),
-        F.col("shipping_first_name").alias("ship_first"),
-        F.col("shipping_last_name").alias("ship_last"),
-        F.col("shipping_address_1").alias("ship_addr1"),
-        F.col("shipping_address_2").alias("ship_addr2"),
-        F.col("shipping_city").alias("ship_city"),
-        F.col("shipping_state").alias("ship_state"),
-        F.col("shipping_postcode").alias("ship_zip"),
-        F.col("shipping_country").alias("ship_country"),
-        F.col("product_sku").alias("sku"),
-        "variation_sku",
-        "plan_sku",
-        F.when(is_shipping, shipping_sku).otherwise(model).alias("model"),
-        F.when(is_shipping, shipping_sku).otherwise(warehouse_sku).alias("warehouse_sku"),
-        F.when(is_shipping, shipping_description).otherwise(F.col("order_item_name")).alias("description"),
-        F.when(is_shipping, F.lit("1")).otherwise(F.col("qty")).alias("quantity"),
-        F.col("line_subtotal").alias("sub_total"),
-        F.when(priced_by_cost, F.col("shipping_cost"))
-         .when(is_shipping, F.lit("0"))
-         .otherwise(F.col("line_total")).alias("line_total"),
-        F.when(is_shipping, F.lit("0")).otherwise(F.col("line_tax")).alias("item_tax"),
-        F.when(priced_by_cost, F.coalesce(as_double("shipping_cost"), F.lit(0.0)))
-         .when(is_flat, F.lit(0.0))
-         .otherwise(own_price).alias("unit_price"),
-        F.when(priced_by_cost, F.col("shipping_cost"))
-         .when(is_flat, F.lit("0"))
-         .otherwise(unit_price_text(F.col("line_total"), F.col("qty"))).alias("unit_price_text"),
-        F.col("price").alias("retail_price"),
-        "wholesale_price",
-        F.coalesce("tax_code", F.lit("")).alias("tax_code"),
-        F.coalesce("coupon_code", F.lit("")).alias("coupon_code"),
-        F.coalesce("affiliate_amount", F.lit("")).alias("affiliate_amount"),
-        F.lit(profile.ship_via).alias("shipping_method"),
-        F.coalesce("shipping_code", F.lit("")).alias("shipping_code"),
-        F.col("wc_moneris_card_type").alias("card_type"),
-        F.col("wc_moneris_account_four").alias("card_last4"),
-        F.col("wc_moneris_card_expiry_date").alias("card_expiry"),
-        F.col("wc_moneris_receipt_id").alias("receipt_id"),
-        F.col("wc_moneris_reference_num").alias("reference_num"),
-        card_brand("wc_moneris_card_type").alias("card_brand"),
-        (F.col("order_item_id") == F.col("first_item_id")).alias("is_first"),
-        F.when(F.col("order_item_id") == F.col("first_item_id"), "P").otherwise("NP").alias("payment_flag"),
-    )
+    computed = {
+        "store": F.lit(profile.store),
+        "invoice_no": F.concat(F.lit(profile.invoice_prefix), F.col("order_id").cast("string")),
+        "model": F.when(is_shipping, shipping_sku).otherwise(model),
+        "warehouse_sku": F.when(is_shipping, shipping_sku).otherwise(warehouse_sku),
+        "description": F.when(is_shipping, shipping_description).otherwise(F.col("order_item_name")),
+        "quantity": F.when(is_shipping, F.lit("1")).otherwise(F.col("qty")),
+        "line_total": (F.when(priced_by_cost, F.col("shipping_cost"))
+                       .when(is_shipping, F.lit("0")).otherwise(F.col("line_total"))),
+        "item_tax": F.when(is_shipping, F.lit("0")).otherwise(F.col("line_tax")),
+        "unit_price": (F.when(priced_by_cost, F.coalesce(as_double("shipping_cost"), F.lit(0.0)))
+                       .when(is_flat, F.lit(0.0)).otherwise(own_price)),
+        "unit_price_text": (F.when(priced_by_cost, F.col("shipping_cost")).when(is_flat, F.lit("0"))
+                            .otherwise(unit_price_text(F.col("line_total"), F.col("qty")))),
+        "shipping_method": F.lit(profile.ship_via),
+        "card_brand": card_brand("wc_moneris_card_type"),
+        "is_first": F.col("order_item_id") == F.col("first_item_id"),
+    }
+    # Computed fields get a temporary prefix; one SQL projection then names
+    # and orders every field of the record.
+    lines = lines.withColumns({f"_rec_{name}": expr for name, expr in computed.items()})
+    return lines.selectExpr(*[f"`_rec_{out}` AS `{out}`" if out in computed
+                              else f"{source if ' ' in source or '(' in source else '`' + source + '`'} AS `{out}`"
+                              for out, source in RECORD_FIELDS])

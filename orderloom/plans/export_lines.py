@@ -13,7 +13,7 @@ from orderloom.functions import as_double, as_integer, card_brand, unit_price
 from orderloom.operators import lookups
 from orderloom.operators.eav import ITEM_KEYS, ORDER_KEYS, item_attributes
 from orderloom.operators.lines import (
-    _item_codes,
+    item_codes,
     classified_lines,
     exportable_items as exportable,
     first_pending_items,
@@ -165,7 +165,7 @@ def line_models(shop, profile: StoreProfile) -> DataFrame:
         variation = lookups.skus(shop.post_meta).select(F.col("post_id").alias("var_post_id"),
                                                         F.col("first_sku").alias("variation_sku"))
         lines = lines.join(variation, lines.variation_ref == variation.var_post_id, "left")
-    model, warehouse_sku = _item_codes(profile)
+    model, warehouse_sku = item_codes(profile)
     return lines.select("order_item_id", model.alias("model"), warehouse_sku.alias("warehouse_sku"))
 
 

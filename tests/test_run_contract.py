@@ -132,3 +132,19 @@ def test_feed_reconciliation_counts_match(spark, data_dir):
     assert set(rows) == {"warehouse", "report", "payments", "ledger"}
     assert all(r["matches"] for r in rows.values())
     assert rows["payments"]["written"] > 0
+
+
+def test_recommitting_a_run_replaces_only_that_run(spark, scratch):
+    from orderloom.schemas import LEDGER
+    store = LedgerStore(spark, spark.createDataFrame([], LEDGER), f"{scratch}/ledger")
+
+    def rows(order_ids):
+        return spark.createDataFrame([(i, o, f"WUS-{o}", "1", RUN, "regular", None, None, None)
+                                      for i, o in enumerate(order_ids)], LEDGER)
+
+    store.commit(rows([1, 2]), "run-a")
+    store.commit(rows([3]), "run-b")
+    store.commit(rows([4]), "run-a")
+    got = sorted((r["run_id"], r["order_id"]) for r in store.run_rows().collect())
+    assert got == [("run-a", 4), ("run-b", 3)]
+    assert sorted(r["order_id"] for r in store.read().collect()) == [3, 4]
