@@ -30,6 +30,7 @@ from orderloom.functions import (
 from orderloom.operators import lookups
 from orderloom.operators.eav import item_attributes, order_attributes
 from orderloom.profiles import StoreProfile
+from orderloom.session import materialize
 from orderloom.sources.shop import Shop
 
 EXPORT_ITEM_TYPES = ("line_item", "shipping")
@@ -205,10 +206,11 @@ def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = No
 
     ``pending`` may be a materialized copy of ``pending_lines``; otherwise the
     pending lines are computed and checkpointed to the session's checkpoint
-    folder, because the order context reads them several times.
+    folder (when one is set), because the order context reads them several
+    times.
     """
     if pending is None:
-        pending = pending_lines(shop, ledger, skus).checkpoint()
+        pending = materialize(pending_lines(shop, ledger, skus))
     context = order_context(shop, pending, profile)
     lines = pending.join(context, "order_id", "inner")
     if profile.prefer_variation_sku:

@@ -40,7 +40,7 @@ from orderloom.operators.ledger_rows import (
 from orderloom.operators.lines import FLAT_SHIPPING_SKU, exportable_items, order_lines, pending_lines
 from orderloom.profiles import CA, US, StoreProfile
 from orderloom.schemas import LEDGER_COLUMNS
-from orderloom.session import shared_work_root
+from orderloom.session import materialize, shared_work_root
 from orderloom.sources import fs
 from orderloom.sources.feed_sink import feed_path, read_feed, write_feed
 from orderloom.sources.ledger_store import LedgerStore
@@ -284,7 +284,7 @@ def export_both_stores(spark: SparkSession, shop_dir: str,
 
 def _gated_lines(spark: SparkSession, shop_dir: str, profile: StoreProfile) -> DataFrame:
     shop = read_shop(spark, shop_dir)
-    pending = pending_lines(shop).checkpoint()
+    pending = materialize(pending_lines(shop))
     if pending.limit(profile.min_pending_lines).count() < profile.min_pending_lines:
         pending = pending.limit(0)
     return order_lines(shop, profile, pending=pending)

@@ -27,6 +27,7 @@ def local_session(cores: int = 8, app: str = "orderloom", shuffle_partitions: in
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "16g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in {**EXPORT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -56,3 +57,9 @@ def shared_work_root(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return folder.rstrip("/")
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint when the session names a shared
+    checkpoint folder; without one the plan is kept as it is."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
