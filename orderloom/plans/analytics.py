@@ -251,5 +251,7 @@ def refund_adjusted_product_sales(spark: SparkSession, shop_dir: str) -> DataFra
     both = sales.join(refunds, ["month", "product_id"], "full")
     return both.select(
         "month", "product_id", "sold_units", "sold_revenue", "refunded_units", "refunded_amount",
-        (F.coalesce("sold_units", F.lit(0)) - F.coalesce("refunded_units", F.lit(0))).alias("net_units"),
-        (F.coalesce("sold_revenue", F.lit(0)) - F.coalesce("refunded_amount", F.lit(0))).alias("net_revenue"))
+        (F.coalesce("sold_units", F.lit(0)) - F.coalesce("refunded_units", F.lit(0)))
+        .cast("decimal(28,4)").alias("net_units"),
+        (F.coalesce("sold_revenue", F.lit(0)) - F.coalesce("refunded_amount", F.lit(0)))
+        .cast("decimal(28,2)").alias("net_revenue"))

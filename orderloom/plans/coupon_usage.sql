@@ -9,6 +9,6 @@ WITH c AS (
   FROM item_meta WHERE meta_key = 'discount_amount' GROUP BY order_item_id
 )
 SELECT code, count(*) AS uses, count(DISTINCT order_id) AS orders,
-       sum(CASE WHEN regexp_matches(trim(d.v), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
-                THEN TRY_CAST(trim(d.v) AS DECIMAL(18,2)) END) AS discount
+       CAST(sum(CASE WHEN regexp_matches(trim(d.v), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                THEN TRY_CAST(trim(d.v) AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS discount
 FROM c LEFT JOIN d ON d.order_item_id = c.order_item_id GROUP BY code

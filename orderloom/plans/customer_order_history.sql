@@ -14,5 +14,5 @@ WITH o AS (
   FROM o LEFT JOIN m ON m.post_id = o.order_id
 )
 SELECT customer_id, count(*) AS orders, min(post_date) AS first_order, max(post_date) AS last_order,
-       sum(total) AS spend
+       CAST(sum(total) AS DECIMAL(28,2)) AS spend
 FROM x WHERE customer_id IS NOT NULL GROUP BY customer_id

@@ -10,5 +10,5 @@ WITH o AS (
   FROM o LEFT JOIN t ON t.post_id = o.order_id
 )
 SELECT CAST(post_date AS DATE) AS day, post_status, count(*) AS orders,
-       sum(total) AS revenue, count(*) FILTER (WHERE total IS NULL) AS missing_totals
+       CAST(sum(total) AS DECIMAL(28,2)) AS revenue, count(*) FILTER (WHERE total IS NULL) AS missing_totals
 FROM x GROUP BY 1, 2

@@ -18,5 +18,5 @@ WITH o AS (
   WHERE i.order_item_type = 'line_item'
 )
 SELECT product_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
-       sum(qty) AS units, sum(line_total) AS revenue
+       CAST(sum(qty) AS DECIMAL(28,4)) AS units, CAST(sum(line_total) AS DECIMAL(28,2)) AS revenue
 FROM l WHERE product_id IS NOT NULL GROUP BY product_id

@@ -14,14 +14,14 @@ WITH m AS (
   WHERE i.order_item_type = 'line_item'
 ), s AS (
   SELECT CAST(date_trunc('month', o.post_date) AS DATE) AS month, l.product_id,
-         sum(l.qty) AS sold_units, sum(l.line_total) AS sold_revenue
+         CAST(sum(l.qty) AS DECIMAL(28,4)) AS sold_units, CAST(sum(l.line_total) AS DECIMAL(28,2)) AS sold_revenue
   FROM l JOIN posts o ON o.id = l.order_id
   WHERE o.post_type = 'shop_order' AND o.post_status IN ('wc-completed', 'wc-processing', 'wc-refunded')
     AND l.product_id IS NOT NULL
   GROUP BY 1, 2
 ), r AS (
   SELECT CAST(date_trunc('month', o.post_date) AS DATE) AS month, l.product_id,
-         -sum(l.qty) AS refunded_units, -sum(l.line_total) AS refunded_amount
+         CAST(-sum(l.qty) AS DECIMAL(28,4)) AS refunded_units, CAST(-sum(l.line_total) AS DECIMAL(28,2)) AS refunded_amount
   FROM l JOIN posts f ON f.id = l.order_id AND f.post_type = 'shop_order_refund'
   JOIN posts o ON o.id = f.post_parent AND o.post_type = 'shop_order'
   WHERE l.product_id IS NOT NULL
@@ -29,6 +29,6 @@ WITH m AS (
 )
 SELECT coalesce(s.month, r.month) AS month, coalesce(s.product_id, r.product_id) AS product_id,
        s.sold_units, s.sold_revenue, r.refunded_units, r.refunded_amount,
-       coalesce(s.sold_units, 0) - coalesce(r.refunded_units, 0) AS net_units,
-       coalesce(s.sold_revenue, 0) - coalesce(r.refunded_amount, 0) AS net_revenue
+       CAST(coalesce(s.sold_units, 0) - coalesce(r.refunded_units, 0) AS DECIMAL(28,4)) AS net_units,
+       CAST(coalesce(s.sold_revenue, 0) - coalesce(r.refunded_amount, 0) AS DECIMAL(28,2)) AS net_revenue
 FROM s FULL OUTER JOIN r ON r.month = s.month AND r.product_id = s.product_id

@@ -12,6 +12,6 @@ WITH s AS (
          CASE WHEN regexp_matches(trim(c.v), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(trim(c.v) AS DECIMAL(18,2)) END AS cost
   FROM s LEFT JOIN c ON c.order_item_id = s.order_item_id
 )
-SELECT method, count(*) AS items, count(cost) AS with_cost, sum(cost) AS total_cost,
+SELECT method, count(*) AS items, count(cost) AS with_cost, CAST(sum(cost) AS DECIMAL(28,2)) AS total_cost,
        CASE WHEN count(cost) > 0 THEN CAST(sum(cost) AS DOUBLE) / count(cost) END AS avg_cost
 FROM x GROUP BY method

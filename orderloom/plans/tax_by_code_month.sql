@@ -11,8 +11,8 @@ WITH o AS (
 SELECT CAST(date_trunc('month', o.post_date) AS DATE) AS month,
        split_part(i.order_item_name, '-', 3) AS tax_code,
        count(*) AS items,
-       sum(CASE WHEN regexp_matches(trim(m.a), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(trim(m.a) AS DECIMAL(18,2)) END) AS tax,
-       sum(CASE WHEN regexp_matches(trim(m.s), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(trim(m.s) AS DECIMAL(18,2)) END) AS shipping_tax
+       CAST(sum(CASE WHEN regexp_matches(trim(m.a), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(trim(m.a) AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS tax,
+       CAST(sum(CASE WHEN regexp_matches(trim(m.s), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(trim(m.s) AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS shipping_tax
 FROM order_items i JOIN o ON o.order_id = i.order_id
 LEFT JOIN m ON m.order_item_id = i.order_item_id
 WHERE i.order_item_type = 'tax'

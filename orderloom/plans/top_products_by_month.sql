@@ -15,7 +15,7 @@ WITH o AS (
   LEFT JOIN m ON m.order_item_id = i.order_item_id
   WHERE i.order_item_type = 'line_item'
 ), u AS (
-  SELECT month, product_id, sum(qty) AS units FROM l
+  SELECT month, product_id, CAST(sum(qty) AS DECIMAL(28,4)) AS units FROM l
   WHERE product_id IS NOT NULL AND qty IS NOT NULL GROUP BY 1, 2
 ), r AS (
   SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY units DESC, product_id) AS INTEGER) AS rank,

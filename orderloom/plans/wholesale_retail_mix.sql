@@ -19,6 +19,6 @@ SELECT CAST(date_trunc('month', x.post_date) AS DATE) AS month,
        CASE WHEN x.customer = 0 THEN 'guest'
             WHEN r.role = 'wholesale_subscriber' THEN 'wholesale'
             ELSE 'retail' END AS segment,
-       count(*) AS orders, sum(x.total) AS revenue
+       count(*) AS orders, CAST(sum(x.total) AS DECIMAL(28,2)) AS revenue
 FROM x LEFT JOIN r ON r.user_id = x.customer
 GROUP BY 1, 2
