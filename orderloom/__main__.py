@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import json
 
 from orderloom.plans import analytics, export_lines, exports, quality
 from orderloom.profiles import profile_for
-from orderloom.session import apply_export_conf, local_session
+from orderloom.session import submitted_session
 from orderloom.sources.shop import read_shop
 
 
@@ -24,8 +25,8 @@ def _jobs() -> dict:
     for module in (analytics, export_lines, quality, exports):
         for name, fn in vars(module).items():
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
-                params = list(getattr(fn, "__code__").co_varnames[:2]) if hasattr(fn, "__code__") else []
-                if params == ["spark", "shop_dir"]:
+                needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+                if needed == ["spark", "shop_dir"]:
                     jobs[name] = fn
     return jobs
 
@@ -45,8 +46,7 @@ def main(argv=None) -> None:
     job.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = local_session()
-    apply_export_conf(spark)
+    spark = submitted_session()
     if args.command == "export":
         run_ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else dt.datetime.now().replace(microsecond=0)
         summary = exports.export_run(spark, read_shop(spark, args.shop), profile_for(args.store),

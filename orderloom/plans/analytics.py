@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import as_decimal, as_double, as_integer, tax_code
 from orderloom.operators import lookups
+from orderloom.operators.ledger_rows import ts_literal
 from orderloom.operators.lines import pending_lines
 from orderloom.plans.common import item_values, month_of, post_values, shop_orders
 from orderloom.sources.shop import read_shop, read_table
@@ -220,7 +221,7 @@ def export_backlog_age(spark: SparkSession, shop_dir: str,
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Whole days each order with pending lines has waited at ``run_ts`` (negative if dated later)."""
     pending = pending_lines(read_shop(spark, shop_dir))
-    waited = F.timestamp_diff("MICROSECOND", F.col("post_date"), F.lit(run_ts).cast("timestamp_ntz"))
+    waited = F.timestamp_diff("MICROSECOND", F.col("post_date"), ts_literal(run_ts))
     return (pending.groupBy("order_id", "post_status", "post_date")
             .agg(F.count(F.lit(1)).alias("pending_lines"))
             .select("order_id", "post_status", "pending_lines",
@@ -232,7 +233,7 @@ def refund_adjusted_product_sales(spark: SparkSession, shop_dir: str) -> DataFra
 
     Sales are line items of shop orders that were paid (completed or
     processing) or later refunded; refunds are line items of refund posts,
-    counted in the month of the order they refund.
+    of those orders, counted in the month of the order they refund.
     """
     shop = read_shop(spark, shop_dir)
     sold_statuses = shop_orders(shop).filter(
@@ -240,7 +241,7 @@ def refund_adjusted_product_sales(spark: SparkSession, shop_dir: str) -> DataFra
     sales = (_paid_product_lines(shop, sold_statuses)
              .groupBy(month_of("post_date").alias("month"), "product_id")
              .agg(F.sum("qty").alias("sold_units"), F.sum("line_total").alias("sold_revenue")))
-    parents = shop_orders(shop).select(F.col("order_id").alias("post_parent"), F.col("post_date").alias("order_date"))
+    parents = sold_statuses.select(F.col("order_id").alias("post_parent"), F.col("post_date").alias("order_date"))
     refund_posts = (shop.posts.filter(F.col("post_type") == "shop_order_refund")
                     .select(F.col("id").alias("order_id"), "post_parent")
                     .join(parents, "post_parent", "inner")

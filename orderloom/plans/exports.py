@@ -134,16 +134,26 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
 
     ledger = store.read()
     lines_path = f"{work}/lines"
-    if not fs.is_complete(spark, lines_path):
+    # Staged lines hold only as long as no other run has committed since, and a
+    # run that stopped at its gate looks for new lines.
+    basis = {"committed": store.committed_runs()}
+    reusable = (fs.is_complete(spark, lines_path) and fs.is_complete(spark, f"{work}/basis")
+                and _read_json(spark, f"{work}/basis") == basis
+                and not (fs.is_complete(spark, f"{work}/summary") and not _read_json(spark, f"{work}/summary")["exported"]))
+    if not reusable:
         pending_lines(shop, ledger).write.mode("overwrite").parquet(f"{work}/pending")
         pending = spark.read.parquet(f"{work}/pending")
         order_lines(shop, profile, pending=pending).write.mode("overwrite").parquet(lines_path)
+        _write_json(spark, f"{work}/basis", basis)
     lines = spark.read.parquet(lines_path)
 
     summary = {"lines_scanned": exportable_items(shop.order_items).count(), **run_counts(lines, profile)}
     summary["exported"] = summary["lines_pending"] >= profile.min_pending_lines
     if not summary["exported"]:
         summary.update(warehouse_rows=0, report_rows=0, payment_rows=0, ledger_rows=0)
+        for name, build in feed_ops.FEEDS.items():  # an earlier attempt's feeds must not be sent
+            if fs.exists(spark, layout.feed(name, profile.store, run_id)):
+                write_feed(build(lines.where(F.lit(False)), profile), layout.feed(name, profile.store, run_id), expected_rows=0)
         _write_json(spark, f"{work}/summary", summary)
         return summary
 
@@ -154,10 +164,13 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
 
     rows = line_ledger_rows(lines, profile, run_ts)
     if profile.track_subscriptions:
-        touched = lines.filter(F.col("line_type") == "subscription").select("order_id").distinct()
+        plan_lines = lines
+        if profile.ledger_scope == "exported":
+            plan_lines = lines.filter(F.col("status").isin(*recorded_statuses(profile)))
+        touched = plan_lines.filter(F.col("line_type") == "subscription").select("order_id").distinct()
         state = lookups.subscription_state(ledger.join(touched, "order_id", "left_semi"))
         subs_path = f"{work}/subscriptions"
-        subscription_rows(lines, state, run_ts).write.mode("overwrite").parquet(subs_path)
+        subscription_rows(plan_lines, state, run_ts).write.mode("overwrite").parquet(subs_path)
         rows = rows.unionByName(spark.read.parquet(subs_path).drop("opened"))
     staged = f"{work}/ledger_rows"
     with_sequence(rows, store.max_seq_column()).select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(staged)

@@ -24,6 +24,7 @@ WITH m AS (
          CAST(-sum(l.qty) AS DECIMAL(28,4)) AS refunded_units, CAST(-sum(l.line_total) AS DECIMAL(28,2)) AS refunded_amount
   FROM l JOIN posts f ON f.id = l.order_id AND f.post_type = 'shop_order_refund'
   JOIN posts o ON o.id = f.post_parent AND o.post_type = 'shop_order'
+    AND o.post_status IN ('wc-completed', 'wc-processing', 'wc-refunded')
   WHERE l.product_id IS NOT NULL
   GROUP BY 1, 2
 )

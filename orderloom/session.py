@@ -36,6 +36,14 @@ def local_session(cores: int = 8, app: str = "orderloom", shuffle_partitions: in
     return spark
 
 
+def submitted_session(app: str = "orderloom") -> SparkSession:
+    """The session as it was submitted, with its own master and sizes, plus the settings above."""
+    builder = SparkSession.builder.appName(app)
+    for key, value in EXPORT_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def apply_export_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings above on an existing session."""
     for key, value in EXPORT_CONF.items():

@@ -25,6 +25,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents where they do not exist."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under ``folder``; empty when it does not exist."""
     fs, p = _fs_path(spark, folder)

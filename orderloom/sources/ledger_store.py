@@ -64,3 +64,5 @@ class LedgerStore:
             "run_id", F.lit(run_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.runs_path))
+        # a run without ledger rows leaves an empty folder as its mark
+        fs.make_folder(self.spark, self.run_folder(run_id))

@@ -53,5 +53,11 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_dir):
 def test_global_position_matches_sorting(spark):
     keys = random.Random(7).sample(range(10_000_000), 5000)
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    got = {r["k"]: r["position"] for r in global_position(df, "k", partitions=6).collect()}
+    got = {r["k"]: r["position"] for r in global_position(df, "k", width=1000).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+def test_global_position_is_exact_on_many_rows_with_other_columns(spark):
+    df = spark.range(400_000).select((F.col("id") * 7).alias("k"), F.col("id").alias("rank"), F.hash("id").alias("other"))
+    ranked = global_position(df.repartition(13, "other"), "k", width=50_000)
+    assert ranked.where("position <> rank + 1").count() == 0 and ranked.count() == 400_000

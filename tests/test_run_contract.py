@@ -148,3 +148,34 @@ def test_recommitting_a_run_replaces_only_that_run(spark, scratch):
     got = sorted((r["run_id"], r["order_id"]) for r in store.run_rows().collect())
     assert got == [("run-a", 4), ("run-b", 3)]
     assert sorted(r["order_id"] for r in store.read().collect()) == [3, 4]
+
+
+def _two_paid_orders():
+    return (ShopBuilder().product(900, "AB:1").order(1, "wc-processing").order(2, "wc-processing")
+            .line(10, 1, "Serum", 900).line(20, 2, "Serum", 900))
+
+
+def test_retry_after_another_run_sends_and_records_nothing_twice(spark, scratch):
+    shop, layout = _two_paid_orders().build(spark), ExportLayout(scratch)
+    export_run(spark, shop, US, layout, RUN, run_id="a", stop_before_commit=True)
+    export_run(spark, shop, US, layout, RUN, run_id="b")
+    retried = export_run(spark, shop, US, layout, RUN, run_id="a")
+    assert retried["lines_pending"] == 0 and not retried["exported"]
+    rows = LedgerStore(spark, None, layout.ledger_runs("US")).run_rows()
+    assert rows.count() == 2 and rows.where("run_id = 'a'").count() == 0
+    for feed in ("warehouse", "report", "payments"):
+        assert sum(len(open(f).readlines()) for f in _files(layout.feed(feed, "US", "a"))) <= 1
+
+
+def test_closed_gate_opens_when_another_line_arrives(spark, scratch):
+    b = ShopBuilder().product(900, "AB:1").order(1, "wc-processing").line(10, 1, "Serum", 900)
+    layout = ExportLayout(scratch)
+    assert not export_run(spark, b.build(spark), US, layout, RUN)["exported"]
+    b.order(2, "wc-processing").line(20, 2, "Serum", 900)
+    assert export_run(spark, b.build(spark), US, layout, RUN)["lines_pending"] == 2
+
+
+def test_run_without_ledger_rows_counts_as_committed(spark, scratch):
+    store = LedgerStore(spark, None, f"{scratch}/runs")
+    store.commit(store.run_rows().drop("run_id"), "empty")
+    assert store.committed("empty") and store.run_rows().count() == 0
