@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.llm import bpe, decontaminate, line_dedup, quality_rules, simhash
 from orderloom.llm.staging import shared_folder
@@ -16,7 +17,9 @@ from orderloom.llm.staging import shared_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge_quality(docs).where("kept").select(docs.columns)
+    # The row number keeps the filter above the rules; pushed below, it would work them out again for each use.
+    judged = quality_rules.judge_quality(docs).withColumn("_at", F.monotonically_increasing_id())
+    return judged.where("kept and _at >= 0").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
