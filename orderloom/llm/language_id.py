@@ -199,7 +199,7 @@ def fit_language_model(labelled: DataFrame, pieces: list[str], fit_docs: int = F
     part = F.create_map(*[F.lit(x) for lang in languages for x in (lang, fit_docs / sizes[lang])])
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(part, F.col("lang")) * 1_000_003)
     counts: dict[str, np.ndarray] = {}
-    for lang, text in picked.select("lang", F.substring("text", 1, 1 << 16).alias("text")).toLocalIterator():
+    for lang, text in picked.select("lang", "text").toLocalIterator():
         at = languages.index(lang)
         for word, n in Counter(text_words(text)).items():
             counts.setdefault(word, np.zeros(len(languages)))[at] += n
