@@ -20,29 +20,34 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    """Text without white space (spaces, tabs, line breaks) at either end."""
+    return F.trim(_col(c), F.lit(" \t\n\r\x0b\f"))
+
+
 def is_integer_text(c) -> Column:
-    return F.trim(_col(c)).rlike(INTEGER_TEXT)
+    return trimmed(c).rlike(INTEGER_TEXT)
 
 
 def is_decimal_text(c) -> Column:
-    return F.trim(_col(c)).rlike(DECIMAL_TEXT)
+    return trimmed(c).rlike(DECIMAL_TEXT)
 
 
 def as_integer(c) -> Column:
     """Integer text, trimmed, as BIGINT; NULL when not an integer or out of range."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
 def as_decimal(c, precision: int = 18, scale: int = 2) -> Column:
     """Decimal text, trimmed, as DECIMAL(precision, scale); NULL when not a number."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def as_double(c) -> Column:
     """Decimal text, trimmed, as DOUBLE; NULL when not a number."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 

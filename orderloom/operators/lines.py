@@ -2,11 +2,11 @@
 
 The plan follows the shape of the data rather than the order of the fields:
 
-1. items of the two exportable types get their eight attributes (one pivot
-   over item attributes) and their product SKU, which decides the line type;
+1. items of the two exportable types get their product's SKU, which decides
+   the line type;
 2. lines without a shop-order header are dropped and the ledger's processed
    (order, type) pairs are removed with an anti-join -- before any other
-   lookup, so enrichment only touches pending lines;
+   lookup, so attributes and enrichment are only read for pending lines;
 3. everything known per order (attributes, tax code, coupon, shipping price,
    affiliate amount, customer role, first pending line) is assembled into
    one order-keyed context, restricted to pending orders by semi-joins, and
@@ -28,7 +28,7 @@ from orderloom.functions import (
     unit_price,
 )
 from orderloom.operators import lookups
-from orderloom.operators.eav import item_attributes, order_attributes
+from orderloom.operators.eav import flatten_attributes, item_attributes, order_attributes
 from orderloom.profiles import StoreProfile
 from orderloom.session import materialize
 from orderloom.sources.shop import Shop
@@ -91,30 +91,42 @@ def line_type(item_type: Column, product_sku: Column) -> Column:
             .otherwise("regular"))
 
 
+def with_sku(lines: DataFrame, ref: str, skus: DataFrame, first: str, last: str) -> DataFrame:
+    """Add the first and last stored SKU of the post that ``ref`` names.
+
+    Lines without a usable id match nothing.  They get a key of their own, so
+    that they spread over all tasks instead of meeting in one.
+    """
+    key = F.when(F.col(ref) > 0, F.col(ref)).otherwise(-F.col("order_item_id"))
+    lookup = skus.where("post_id > 0").select(F.col("post_id").alias("_post"), F.col("first_sku").alias(first),
+                                              F.col("last_sku").alias(last))
+    return lines.withColumn("_ref", key).join(lookup, F.col("_ref") == F.col("_post"), "left").drop("_ref", "_post")
+
+
 def classified_lines(shop: Shop, skus: DataFrame | None = None) -> DataFrame:
-    """Every exportable item with its attribute text, parsed ids, product SKU and line type.
+    """Every exportable item with its product's id and SKU, and its line type.
 
-    Lines are kept whether or not their order has a header.  ``skus`` may be
-    a materialized copy of ``lookups.skus``.
+    Only the product id is read from the item attributes.  Lines are kept
+    whether or not their order has a header.  ``skus`` may be a staged copy of
+    ``lookups.skus``.
     """
-    items = exportable_items(shop.order_items)
-    attrs = item_attributes(shop.item_meta)
+    products = flatten_attributes(shop.item_meta, "order_item_id", {"_product_id": "_product"})
+    lines = (exportable_items(shop.order_items).join(products, "order_item_id", "left")
+             .withColumn("product_ref", as_integer("_product")).drop("_product"))
     skus = lookups.skus(shop.post_meta) if skus is None else skus
-    lines = items.join(attrs, "order_item_id", "left").withColumns({
-        "product_ref": as_integer("product_id"), "variation_ref": as_integer("variation_id")})
-    # The same SKU lookup, with the same columns kept, serves both joins, so
-    # Spark computes it once and reuses its exchange for the second join.
-    product, variation = skus.alias("product_sku_lookup"), skus.alias("variation_sku_lookup")
-    lines = (lines.alias("line")
-             .join(product, F.col("line.product_ref") == F.col("product_sku_lookup.post_id"), "left")
-             .join(variation, F.col("line.variation_ref") == F.col("variation_sku_lookup.post_id"), "left")
-             .select("line.*",
-                     F.col("product_sku_lookup.first_sku").alias("product_sku"),
-                     F.col("product_sku_lookup.last_sku").alias("product_last_sku"),
-                     F.col("variation_sku_lookup.first_sku").alias("variation_first_sku"),
-                     F.col("variation_sku_lookup.last_sku").alias("plan_sku")))
-    return (lines
-            .withColumn("line_type", line_type(F.col("order_item_type"), F.col("product_sku"))))
+    lines = with_sku(lines, "product_ref", skus, "product_sku", "product_last_sku")
+    return lines.withColumn("line_type", line_type(F.col("order_item_type"), F.col("product_sku")))
+
+
+def with_attributes(lines: DataFrame, shop: Shop, skus: DataFrame | None = None) -> DataFrame:
+    """Classified ``lines`` with their attribute text and their variation's SKUs.
+
+    Attributes are read for these lines only.
+    """
+    attrs = item_attributes(shop.item_meta.join(lines.select("order_item_id"), "order_item_id", "left_semi"))
+    lines = lines.join(attrs, "order_item_id", "left").withColumn("variation_ref", as_integer("variation_id"))
+    skus = lookups.skus(shop.post_meta) if skus is None else skus
+    return with_sku(lines, "variation_ref", skus, "variation_first_sku", "plan_sku")
 
 
 def lines_with_header(shop: Shop, skus: DataFrame | None = None) -> DataFrame:
@@ -134,8 +146,8 @@ def processed_keys(ledger: DataFrame) -> DataFrame:
             .dropDuplicates(["order_id", "line_type"]))
 
 
-def pending_lines(shop: Shop, ledger: DataFrame | None = None, skus: DataFrame | None = None) -> DataFrame:
-    """Lines with a header whose (order, type) the ledger has not marked processed.
+def open_lines(shop: Shop, ledger: DataFrame | None = None, skus: DataFrame | None = None) -> DataFrame:
+    """Classified lines with a header whose (order, type) the ledger has not marked processed.
 
     The match is on order and type, not on the item, so a line added later to
     an order whose type is already recorded is not pending.
@@ -144,6 +156,11 @@ def pending_lines(shop: Shop, ledger: DataFrame | None = None, skus: DataFrame |
     return lines_with_header(shop, skus).join(processed_keys(ledger), ["order_id", "line_type"], "left_anti")
 
 
+def pending_lines(shop: Shop, ledger: DataFrame | None = None, skus: DataFrame | None = None) -> DataFrame:
+    """The open lines with all attributes that an export needs."""
+    return with_attributes(materialize(open_lines(shop, ledger, skus)), shop, skus)
+
+
 def first_pending_items(pending: DataFrame) -> DataFrame:
     """(order_id, first_item_id, pending_lines): each order's lowest pending item id.
 
@@ -171,9 +188,11 @@ def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile) -> Data
                .join(lookups.last_shipping_of_lines(pending), "order_id", "left")
                .join(affiliates, "order_id", "left"))
     roles = lookups.customer_roles(shop.user_meta, profile.role_key)
-    context = context.withColumn("customer_ref", as_integer("customer_user"))
-    return (context.join(roles, context.customer_ref == roles.user_id, "left")
-            .drop("user_id")
+    # Guests have no role; a key of their own spreads them over all tasks.
+    customer = as_integer("customer_user")
+    context = context.withColumn("customer_ref", F.when(customer > 0, customer).otherwise(-F.col("order_id")))
+    return (context.join(roles.where("user_id > 0"), F.col("customer_ref") == F.col("user_id"), "left")
+            .drop("user_id", "customer_ref")
             .withColumn("user_role", F.coalesce("role", F.lit(""))))
 
 

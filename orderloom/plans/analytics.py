@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import as_decimal, as_double, as_integer, tax_code
+from orderloom.functions import as_decimal, as_double, as_integer, tax_code, trimmed
 from orderloom.operators import lookups
 from orderloom.operators.ledger_rows import ts_literal
-from orderloom.operators.lines import pending_lines
+from orderloom.operators.lines import open_lines
 from orderloom.plans.common import item_values, month_of, post_values, shop_orders
+from orderloom.session import materialize
 from orderloom.sources.shop import read_shop, read_table
 
 # Run time used by jobs that measure against "now" when none is given.
@@ -108,7 +109,7 @@ def affiliate_commissions_by_month(spark: SparkSession, shop_dir: str) -> DataFr
     return (referrals.groupBy("affiliate_id", month_of("date").alias("month"), "status")
             .agg(F.count(F.lit(1)).alias("referrals"),
                  F.sum(as_decimal("amount")).alias("commission"),
-                 F.count_distinct(F.trim("reference")).alias("orders")))
+                 F.count_distinct(trimmed("reference")).alias("orders")))
 
 
 def coupon_usage(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def coupon_usage(spark: SparkSession, shop_dir: str) -> DataFrame:
                .join(shop_orders(shop).select("order_id"), "order_id", "left_semi"))
     discounts = item_values(shop.item_meta, {"discount_amount": "discount_text"})
     return (coupons.join(discounts, "order_item_id", "left")
-            .groupBy(F.lower(F.trim("order_item_name")).alias("code"))
+            .groupBy(F.lower(trimmed("order_item_name")).alias("code"))
             .agg(F.count(F.lit(1)).alias("uses"),
                  F.count_distinct("order_id").alias("orders"),
                  F.sum(as_decimal("discount_text")).alias("discount")))
@@ -147,7 +148,7 @@ def shipping_method_mix(spark: SparkSession, shop_dir: str) -> DataFrame:
                                                    "order_item_id", "left_semi"))
     mix = (shipping.join(costs, "order_item_id", "left")
            .withColumn("cost_value", as_decimal("cost"))
-           .groupBy(F.lower(F.trim("order_item_name")).alias("method"))
+           .groupBy(F.lower(trimmed("order_item_name")).alias("method"))
            .agg(F.count(F.lit(1)).alias("items"),
                 F.count("cost_value").alias("with_cost"),
                 F.sum("cost_value").alias("total_cost")))
@@ -160,7 +161,7 @@ def _order_emails(shop, paid_only: bool) -> DataFrame:
                                           "_customer_user": "customer_user",
                                           "_order_total": "order_total"})
     return (shop_orders(shop, paid_only).join(values, "order_id", "left")
-            .withColumn("email", F.lower(F.trim("billing_email")))
+            .withColumn("email", F.lower(trimmed("billing_email")))
             .withColumn("customer", as_integer("customer_user")))
 
 
@@ -220,7 +221,7 @@ def ledger_daily_throughput(spark: SparkSession, shop_dir: str) -> DataFrame:
 def export_backlog_age(spark: SparkSession, shop_dir: str,
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Whole days each order with pending lines has waited at ``run_ts`` (negative if dated later)."""
-    pending = pending_lines(read_shop(spark, shop_dir))
+    pending = open_lines(read_shop(spark, shop_dir))
     waited = F.timestamp_diff("MICROSECOND", F.col("post_date"), ts_literal(run_ts))
     return (pending.groupBy("order_id", "post_status", "post_date")
             .agg(F.count(F.lit(1)).alias("pending_lines"))
@@ -256,3 +257,47 @@ def refund_adjusted_product_sales(spark: SparkSession, shop_dir: str) -> DataFra
         .cast("decimal(28,4)").alias("net_units"),
         (F.coalesce("sold_revenue", F.lit(0)) - F.coalesce("refunded_amount", F.lit(0)))
         .cast("decimal(28,2)").alias("net_revenue"))
+
+
+def products_bought_together(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Pairs of products in the same paid order, and how much more often than chance (lift).
+
+    A product counts once per order.  Pairs are only formed within an order,
+    so the work grows with the number of orders.
+    """
+    shop = read_shop(spark, shop_dir)
+    lines = shop.order_items.filter(F.col("order_item_type") == "line_item").join(
+        shop_orders(shop, paid_only=True), "order_id", "left_semi")
+    products = item_values(shop.item_meta, {"_product_id": "product"})
+    bought = materialize(lines.join(products, "order_item_id")
+                         .select("order_id", as_integer("product").alias("product"))
+                         .filter(F.col("product").isNotNull()).distinct())
+    sales = bought.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    total = bought.agg(F.count_distinct("order_id").alias("all_orders"))
+    pairs = (bought.withColumnRenamed("product", "product_a")
+             .join(bought.withColumnRenamed("product", "product_b"), "order_id")
+             .filter(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    lift = F.col("orders").cast("double") * total.scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (pairs.join(sales.toDF("product_a", "orders_a"), "product_a")
+            .join(sales.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift")))
+
+
+def account_retention_by_cohort(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """How many accounts order again in the months after their first paid order, by that order's month."""
+    shop = read_shop(spark, shop_dir)
+    accounts = post_values(shop.post_meta, {"_customer_user": "customer"})
+    monthly = (shop_orders(shop, paid_only=True).join(accounts, "order_id")
+               .select(as_integer("customer").alias("account"), month_of("post_date").alias("month"))
+               .filter(F.col("account") != 0)
+               .groupBy("account", "month").agg(F.count(F.lit(1)).alias("orders")))
+    months = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("account")))
+    since = (12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")).cast("int")
+    active = months.groupBy("cohort", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("orders").alias("orders"))
+    # Every account is active in its cohort's first month, so that month has the cohort's size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return (active.withColumn("accounts", size)
+            .select("cohort", "months_since", "accounts", "active", "orders",
+                    (F.col("active") / F.col("accounts")).alias("share")))

@@ -18,12 +18,14 @@ from orderloom.operators.lines import (
     exportable_items as exportable,
     first_pending_items,
     order_headers,
+    open_lines,
     order_lines,
-    pending_lines as pending,
     processed_keys,
+    with_sku,
 )
-from orderloom.plans.common import post_values, shop_orders
+from orderloom.plans.common import item_values, post_values, shop_orders
 from orderloom.profiles import CA, US, StoreProfile
+from orderloom.session import materialize
 from orderloom.sources.shop import read_shop, read_table
 
 
@@ -79,7 +81,7 @@ def ledger_processed_keys(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def pending_lines(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Lines with an order header whose order and type the ledger has not marked processed."""
-    return pending(read_shop(spark, shop_dir)).select(
+    return open_lines(read_shop(spark, shop_dir)).select(
         "order_item_id", "order_id", "order_item_type", "line_type", "post_status")
 
 
@@ -105,7 +107,7 @@ def run_summary(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def payment_flags(spark: SparkSession, shop_dir: str) -> DataFrame:
     """'P' on each order's lowest pending item, 'NP' on its other pending lines."""
-    lines = pending(read_shop(spark, shop_dir))
+    lines = open_lines(read_shop(spark, shop_dir))
     firsts = first_pending_items(lines)
     return (lines.join(firsts, "order_id", "inner")
             .select("order_item_id", "order_id",
@@ -120,13 +122,15 @@ def payments_minimal_us(spark: SparkSession, shop_dir: str) -> DataFrame:
     line.  Rows come back only when the run gate is open.
     """
     shop = read_shop(spark, shop_dir)
-    lines = pending(shop)
+    lines = materialize(open_lines(shop))
     if not has_enough_pending(lines, US.min_pending_lines):
         lines = lines.limit(0)
     paid = lines.filter(F.col("post_status").isin(*US.payment_statuses))
-    first = F.min_by(F.struct("order_item_id", "order_item_type", "qty", "line_total", "post_date"),
-                     "order_item_id")
-    firsts = paid.groupBy("order_id").agg(first.alias("f")).select("order_id", "f.*")
+    first = F.min_by(F.struct("order_item_id", "order_item_type", "post_date"), "order_item_id")
+    firsts = materialize(paid.groupBy("order_id").agg(first.alias("f")).select("order_id", "f.*"))
+    amounts = item_values(shop.item_meta.join(firsts.select("order_item_id"), "order_item_id", "left_semi"),
+                          {"_qty": "qty", "_line_total": "line_total"})
+    firsts = firsts.join(amounts, "order_item_id", "left")
     order_ids = firsts.select("order_id")
     totals = post_values(shop.post_meta.join(order_ids.withColumnRenamed("order_id", "post_id"),
                                              "post_id", "left_semi"), {"_order_total": "order_total"})
@@ -162,9 +166,9 @@ def line_models(shop, profile: StoreProfile) -> DataFrame:
     """(order_item_id, model, warehouse_sku) of every product line under a store's SKU rules."""
     lines = classified_lines(shop).filter(F.col("order_item_type") == "line_item")
     if profile.prefer_variation_sku:
-        variation = lookups.skus(shop.post_meta).select(F.col("post_id").alias("var_post_id"),
-                                                        F.col("first_sku").alias("variation_sku"))
-        lines = lines.join(variation, lines.variation_ref == variation.var_post_id, "left")
+        ids = item_values(shop.item_meta, {"_variation_id": "variation_id"})
+        lines = lines.join(ids, "order_item_id", "left").withColumn("variation_ref", as_integer("variation_id"))
+        lines = with_sku(lines, "variation_ref", lookups.skus(shop.post_meta), "variation_sku", "plan_sku")
     model, warehouse_sku = item_codes(profile)
     return lines.select("order_item_id", model.alias("model"), warehouse_sku.alias("warehouse_sku"))
 
@@ -246,7 +250,7 @@ def card_brands(spark: SparkSession, shop_dir: str) -> DataFrame:
 def shipping_lines(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Pending shipping items as the pseudo-product lines the feeds show (all shipping flat)."""
     shop = read_shop(spark, shop_dir)
-    lines = pending(shop).filter(F.col("order_item_type") == "shipping")
+    lines = open_lines(shop).filter(F.col("order_item_type") == "shipping")
     prices = lookups.last_shipping_of_lines(lines)
     cost_or_zero = F.when(F.col("shipping_has_cost"), F.col("shipping_cost")).otherwise(F.lit("0"))
     return lines.drop("cost_last", "has_cost").join(prices, "order_id", "left").select(
@@ -269,7 +273,7 @@ def packaging_rows(shop, profile: StoreProfile) -> DataFrame:
     warehouse.  An order triggers unless its customer's first role is the
     wholesale role; guests and users without a role trigger.
     """
-    lines = pending(shop).filter(F.col("post_status").isin(*profile.feed_statuses))
+    lines = open_lines(shop).filter(F.col("post_status").isin(*profile.feed_statuses))
     firsts = lines.groupBy("order_id").agg(F.min("order_item_id").alias("trigger_item_id"))
     customers = post_values(shop.post_meta.join(firsts.select(F.col("order_id").alias("post_id")),
                                                 "post_id", "left_semi"), {"_customer_user": "customer_user"})

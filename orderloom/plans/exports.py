@@ -37,7 +37,7 @@ from orderloom.operators.ledger_rows import (
     subscription_rows,
     with_sequence,
 )
-from orderloom.operators.lines import FLAT_SHIPPING_SKU, exportable_items, order_lines, pending_lines
+from orderloom.operators.lines import FLAT_SHIPPING_SKU, exportable_items, open_lines, order_lines, with_attributes
 from orderloom.profiles import CA, US, StoreProfile
 from orderloom.schemas import LEDGER_COLUMNS
 from orderloom.session import materialize, shared_work_root
@@ -120,9 +120,14 @@ def _read_json(spark: SparkSession, path: str) -> dict:
 
 def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: ExportLayout,
                run_ts: dt.datetime = DEFAULT_RUN_TS, run_id: str | None = None,
-               stop_before_commit: bool = False) -> dict:
+               stop_before_commit: bool = False, sent: DataFrame | None = None) -> dict:
     """Run one export for ``profile``; returns the run's counts.
 
+    ``sent`` has the lines (order_item_id, order_id) that earlier runs of one
+    continuous export carried.  What is pending then follows from the shop's
+    own ledger and these lines, so a line added later to a sent order still
+    goes out, but without a second payment or packaging.
+
     ``stop_before_commit`` ends the run after its feeds and staged ledger rows
     are written, as a crash before the commit would.
     """
@@ -141,9 +146,22 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
                 and _read_json(spark, f"{work}/basis") == basis
                 and not (fs.is_complete(spark, f"{work}/summary") and not _read_json(spark, f"{work}/summary")["exported"]))
     if not reusable:
-        pending_lines(shop, ledger).write.mode("overwrite").parquet(f"{work}/pending")
+        # The staged SKU table makes each join on it a plain shuffle, whose hot products Spark can split.
+        lookups.skus(shop.post_meta).write.mode("overwrite").parquet(f"{work}/skus")
+        skus = spark.read.parquet(f"{work}/skus")
+        found = open_lines(shop, ledger if sent is None else shop.ledger, skus)
+        if sent is not None:
+            found = found.join(sent, "order_item_id", "left_anti")
+        found.write.mode("overwrite").parquet(f"{work}/open")
+        with_attributes(spark.read.parquet(f"{work}/open"), shop, skus).write.mode("overwrite").parquet(f"{work}/pending")
         pending = spark.read.parquet(f"{work}/pending")
-        order_lines(shop, profile, pending=pending).write.mode("overwrite").parquet(lines_path)
+        built = order_lines(shop, profile, pending=pending)
+        if sent is not None:
+            paid = sent.select("order_id").distinct().withColumn("_paid", F.lit(True))
+            built = built.join(paid, "order_id", "left").withColumns({
+                "is_first": F.col("is_first") & F.col("_paid").isNull(),
+                "payment_flag": F.when(F.col("_paid"), "NP").otherwise(F.col("payment_flag"))}).drop("_paid")
+        built.write.mode("overwrite").parquet(lines_path)
         _write_json(spark, f"{work}/basis", basis)
     lines = spark.read.parquet(lines_path)
 
@@ -251,7 +269,7 @@ def second_run_pending_us(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Lines still pending after one committed US run: what a second run would pick up."""
     shop, layout, _ = _run_once(spark, shop_dir, US, "second_run_pending_us")
     ledger = LedgerStore(spark, shop.ledger, layout.ledger_runs(US.store)).read()
-    return pending_lines(shop, ledger).select("order_item_id", "order_id", "line_type")
+    return open_lines(shop, ledger).select("order_item_id", "order_id", "line_type")
 
 
 def export_rerun_after_stop(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -280,27 +298,31 @@ def stage_shop_snapshot(spark: SparkSession, shop_dir: str) -> DataFrame:
     return table_counts(shop)
 
 
-def export_both_stores(spark: SparkSession, shop_dir: str,
+def export_both_stores(spark: SparkSession, shop_dir: str | dict[str, str],
                        profiles: tuple[StoreProfile, ...] = (US, CA)) -> DataFrame:
     """Run every store's export in one application, keeping store in every key and path.
 
-    Each store reads its own shop snapshot (here both read ``shop_dir``) and
-    has its own ledger, feeds and work folders.
+    ``shop_dir`` names each store's shop folder, as in ``{"US": ..., "CA": ...}``;
+    a single folder serves all stores.  Each store reads its own snapshot of it
+    and has its own ledger, feeds and work folders.
     """
+    folders = shop_dir if isinstance(shop_dir, dict) else {p.store: shop_dir for p in profiles}
     layout = fresh_layout(spark, "export_both_stores")
     summaries = []
     for profile in profiles:
-        summary = export_run(spark, read_shop(spark, shop_dir), profile, layout)
+        snapshot = f"{layout.root}/snapshot/store={profile.store}"
+        shop = stage_snapshot(spark, folders[profile.store], snapshot, run_id_for(DEFAULT_RUN_TS))
+        summary = export_run(spark, shop, profile, layout)
         summaries.append({"store": profile.store, **summary})
     return summary_frame(spark, summaries, store_column=True)
 
 
 def _gated_lines(spark: SparkSession, shop_dir: str, profile: StoreProfile) -> DataFrame:
     shop = read_shop(spark, shop_dir)
-    pending = materialize(pending_lines(shop))
-    if pending.limit(profile.min_pending_lines).count() < profile.min_pending_lines:
-        pending = pending.limit(0)
-    return order_lines(shop, profile, pending=pending)
+    found = materialize(open_lines(shop))
+    if found.limit(profile.min_pending_lines).count() < profile.min_pending_lines:
+        found = found.limit(0)
+    return order_lines(shop, profile, pending=materialize(with_attributes(found, shop)))
 
 
 def _feed(spark, shop_dir, profile, name) -> DataFrame:

@@ -12,13 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions import as_decimal, as_integer, is_decimal_text, is_integer_text
+from orderloom.functions import as_decimal, as_integer, is_decimal_text, is_integer_text, trimmed
 from orderloom.operators import lookups
-from orderloom.operators.lines import exportable_items, lines_with_header, pending_lines
+from orderloom.operators.lines import exportable_items, lines_with_header, open_lines, with_attributes
 from orderloom.operators.ranking import global_position
 from orderloom.plans.common import post_values, shop_orders
 from orderloom.profiles import PAID_STATUSES
-from orderloom.session import shared_work_root
+from orderloom.session import materialize, shared_work_root
 from orderloom.sources.shop import read_shop, read_table
 
 
@@ -56,7 +56,7 @@ def attribute_key_profile(spark: SparkSession, shop_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("owner_id").alias("owners"),
                  F.count_if(F.col("meta_value").isNull()).alias("null_values"),
-                 F.count_if(F.trim("meta_value") == "").alias("empty_values"),
+                 F.count_if(trimmed("meta_value") == "").alias("empty_values"),
                  F.max(F.char_length("meta_value")).alias("max_length")))
 
 
@@ -90,7 +90,7 @@ def bad_numeric_rows(shop) -> DataFrame:
     good = F.when(F.col("meta_key").isin(*INTEGER_KEYS), is_integer_text("meta_value")) \
         .otherwise(is_decimal_text("meta_value"))
     problem = (F.when(F.col("meta_value").isNull(), "null")
-               .when(F.trim("meta_value") == "", "empty")
+               .when(trimmed("meta_value") == "", "empty")
                .when(~good, "not_numeric"))
     return rows.withColumn("problem", problem).filter(F.col("problem").isNotNull())
 
@@ -125,11 +125,10 @@ def recorded_unpaid_orders(spark: SparkSession, shop_dir: str) -> DataFrame:
 def stuck_subscription_lines(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Pending plan lines whose variation has no usable plan SKU, so they are never recorded."""
     shop = read_shop(spark, shop_dir)
-    lines = pending_lines(shop).filter(F.col("line_type") == "subscription")
-    plans = lookups.skus(shop.post_meta).filter(F.col("last_sku").isNotNull() & (F.col("last_sku") != ""))
-    with_variation = lines.filter(F.col("variation_ref") != 0)
-    usable = with_variation.join(plans, with_variation.variation_ref == plans.post_id, "left_semi")
-    return (lines.join(usable.select("order_item_id"), "order_item_id", "left_anti")
+    plans = materialize(open_lines(shop).filter(F.col("line_type") == "subscription"))
+    lines = with_attributes(plans, shop)
+    usable = (F.col("variation_ref") != 0) & (F.col("plan_sku") != "")
+    return (lines.filter(~F.coalesce(usable, F.lit(False)))
             .select("order_item_id", "order_id", F.col("variation_ref").alias("variation_id")))
 
 
@@ -174,7 +173,7 @@ def interleaved_pending_orders(spark: SparkSession, shop_dir: str) -> DataFrame:
     lines of other orders inside an order's span are the span's length minus
     its own lines -- no range join needed.
     """
-    lines = pending_lines(read_shop(spark, shop_dir)).select("order_item_id", "order_id")
+    lines = open_lines(read_shop(spark, shop_dir)).select("order_item_id", "order_id")
     ranked = global_position(lines, "order_item_id")
     spans = (ranked.groupBy("order_id")
              .agg(F.min("order_item_id").alias("first_item_id"),

@@ -7,9 +7,10 @@ shop tables are a static snapshot.  Every micro-batch:
    when a batch is replayed after a restart);
 2. runs the ordinary export, as run ``batch-<n>``, over the arrived items of
    the orders this batch touches and of those still waiting since the last
-   committed batch: lines the ledger already handled are skipped, a batch
-   left with at most one pending line waits for later items, and otherwise
-   feeds are written before the ledger rows are committed.
+   committed batch: lines that the ledger handled before the stream, or that
+   an earlier batch carried, are skipped; a batch left with at most one
+   pending line waits for later items, and otherwise feeds are written before
+   the ledger rows are committed.
 
 The ledger is the only export state, and a run id is committed at most
 once, so a restart from the stream checkpoint neither loses nor repeats a
@@ -24,20 +25,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans.exports import ExportLayout, export_run
+from orderloom.operators.ledger_rows import recorded_statuses
+from orderloom.plans.exports import DEFAULT_RUN_TS, ExportLayout, export_run
 from orderloom.profiles import US, StoreProfile
 from orderloom.schemas import ORDER_ITEMS
 from orderloom.session import shared_work_root
+from orderloom.sources import fs
 from orderloom.sources.ledger_store import LedgerStore
 from orderloom.sources.shop import Shop, read_shop, table_path
 
 ITEM_COLUMNS = [f.name for f in ORDER_ITEMS.fields]
 
-# The streaming export records regular and shipping lines; plan counters are
-# advanced by the scheduled batch run, which walks each order's plan lines.
-STREAM_PROFILE = US.with_options(track_subscriptions=False)
-
-
 def batch_run_id(batch_id: int) -> str:
     return f"batch-{batch_id:08d}"
 
@@ -48,18 +46,9 @@ def start_export_stream(spark: SparkSession, items_source: str, shop: Shop, prof
     """Start the streaming export; returns the running query."""
     arrived_path = f"{layout.root}/arrived"
 
-    store = LedgerStore(spark, shop.ledger, layout.ledger_runs(profile.store))
-
     def export_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select(*ITEM_COLUMNS).write.mode("overwrite").parquet(f"{arrived_path}/batch_id={batch_id}")
-        arrived = spark.read.parquet(arrived_path)
-        # Orders that can have new pending lines: those of this batch and of
-        # earlier batches still waiting since the last committed one.
-        since = last_committed_batch(store)
-        touched = arrived.filter(F.col("batch_id") > since).select("order_id").distinct()
-        items = arrived.join(touched, "order_id", "left_semi").select(*ITEM_COLUMNS)
-        export_run(spark, shop.with_tables(order_items=items), profile, layout,
-                   run_ts=clock(), run_id=batch_run_id(batch_id))
+        _export_arrived(spark, shop, profile, layout, clock(), batch_run_id(batch_id))
 
     stream = (spark.readStream.schema(ORDER_ITEMS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -69,10 +58,44 @@ def start_export_stream(spark: SparkSession, items_source: str, shop: Shop, prof
     return writer.start()
 
 
+def _export_arrived(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: ExportLayout,
+                    run_ts: dt.datetime, run_id: str) -> dict:
+    """Export the arrived lines of all orders touched since the last committed batch."""
+    store = LedgerStore(spark, shop.ledger, layout.ledger_runs(profile.store))
+    arrived = spark.read.parquet(f"{layout.root}/arrived")
+    touched = arrived.filter(F.col("batch_id") > last_committed_batch(store)).select("order_id").distinct()
+    items = arrived.join(touched, "order_id", "left_semi").select(*ITEM_COLUMNS)
+    attributes = shop.item_meta.join(items.select("order_item_id"), "order_item_id", "left_semi")
+    carried = [f"{layout.work(profile.store, run)}/lines" for run in stream_runs(store) if run != run_id]
+    columns = "order_item_id long, order_id long, status string"
+    sent = spark.read.schema(columns).parquet(*carried) if carried else spark.createDataFrame([], columns)
+    if profile.ledger_scope == "exported":
+        sent = sent.filter(F.col("status").isin(*recorded_statuses(profile)))
+    sent = sent.select("order_item_id", "order_id")
+    return export_run(spark, shop.with_tables(order_items=items, item_meta=attributes), profile, layout,
+                      run_ts=run_ts, run_id=run_id, sent=sent.join(touched, "order_id", "left_semi"))
+
+
+def flush_export_stream(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: ExportLayout,
+                        run_ts: dt.datetime) -> None:
+    """Export the single line that may still wait after a drained stream, unless nothing else was pending."""
+    store = LedgerStore(spark, shop.ledger, layout.ledger_runs(profile.store))
+    if stream_runs(store):
+        batches = [int(name.removeprefix("batch_id=")) for name in fs.child_names(spark, f"{layout.root}/arrived")
+                   if name.startswith("batch_id=")]
+        if max(batches) > last_committed_batch(store):
+            _export_arrived(spark, shop, profile.with_options(min_pending_lines=1), layout, run_ts,
+                            f"{batch_run_id(max(batches))}-rest")
+
+
+def stream_runs(store: LedgerStore) -> list[str]:
+    """Committed runs of the stream."""
+    return sorted(run for run in store.committed_runs() if run.startswith("batch-"))
+
+
 def last_committed_batch(store: LedgerStore) -> int:
-    """Id of the newest committed batch run, -1 before the first."""
-    ids = [int(run[len("batch-"):]) for run in store.committed_runs() if run.startswith("batch-")]
-    return max(ids, default=-1)
+    """Id of the newest batch that a committed run covers, -1 before the first."""
+    return max((int(run.split("-")[1]) for run in stream_runs(store)), default=-1)
 
 
 def processed_pairs(spark: SparkSession, shop: Shop, layout: ExportLayout, store: str) -> DataFrame:
@@ -88,7 +111,8 @@ def export_stream_ingest(spark: SparkSession, shop_dir: str) -> DataFrame:
     shop = read_shop(spark, shop_dir)
     # A glob naming exactly the table's file lets the file source watch it like a folder.
     items_source = f"{shop_dir.rstrip('/')}/{{{table_path('', 'order_items').lstrip('/')}}}"
-    query = start_export_stream(spark, items_source, shop, STREAM_PROFILE, layout,
+    query = start_export_stream(spark, items_source, shop, US, layout,
                                 checkpoint=f"{layout.root}/stream-checkpoint")
     query.awaitTermination()
-    return processed_pairs(spark, shop, layout, STREAM_PROFILE.store)
+    flush_export_stream(spark, shop, US, layout, DEFAULT_RUN_TS)
+    return processed_pairs(spark, shop, layout, US.store)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from orderloom.operators.lines import order_lines, pending_lines
+from orderloom.operators.lines import open_lines, order_lines, pending_lines
 from orderloom.operators.ranking import global_position
 from orderloom.profiles import US
 from orderloom.sources.shop import read_shop
@@ -25,8 +25,10 @@ def test_order_lines_plan_has_no_udf_or_cartesian(spark, data_dir):
 
 def test_scans_prune_columns_and_push_filters(spark, data_dir):
     shop = read_shop(spark, f"{data_dir}/sf0.001")
-    plan = _plan(pending_lines(shop).select("order_item_id"))
-    assert "PushedFilters: [In(meta_key" in plan or "PushedFilters: [IsNotNull(meta_key), In(meta_key" in plan
+    attributes = _plan(pending_lines(shop))
+    assert "PushedFilters: [In(meta_key" in attributes or "PushedFilters: [IsNotNull(meta_key), In(meta_key" in attributes
+    plan = _plan(open_lines(shop).select("order_item_id"))
+    assert "EqualTo(meta_key,_product_id)" in plan and "EqualTo(meta_key,_sku)" in plan
     assert "ReadSchema: struct<id:bigint,post_type:string>" in plan
 
 
