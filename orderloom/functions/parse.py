@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # An integer: optional '-' and digits only.
 INTEGER_TEXT = r"^-?[0-9]+$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _col(c) -> Column:
@@ -51,6 +52,12 @@ def as_double(c) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def as_timestamp(c) -> Column:
+    """Text 'yyyy-MM-dd HH:mm:ss', trimmed, as wall-clock time; NULL when it is none."""
+    t = trimmed(c)
+    return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
+
+
 def first_role(capabilities) -> Column:
     """First role of a serialised role map: the fifth ':' field, cut at ';', quotes removed.
 

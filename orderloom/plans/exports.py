@@ -24,12 +24,14 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderloom.functions import as_decimal
 from orderloom.operators import feeds as feed_ops
 from orderloom.operators import lookups
+from orderloom.operators.eav import flatten_attributes
 from orderloom.operators.ledger_rows import (
     RECORDED_TYPES,
     line_ledger_rows,
@@ -37,7 +39,7 @@ from orderloom.operators.ledger_rows import (
     subscription_rows,
     with_sequence,
 )
-from orderloom.operators.lines import FLAT_SHIPPING_SKU, exportable_items, open_lines, order_lines, with_attributes
+from orderloom.operators.lines import FLAT_SHIPPING_SKU, exportable_items, open_lines, order_headers, order_lines, with_attributes
 from orderloom.profiles import CA, US, StoreProfile
 from orderloom.schemas import LEDGER_COLUMNS
 from orderloom.session import materialize, shared_work_root
@@ -386,7 +388,6 @@ def feed_file_format(spark: SparkSession, shop_dir: str) -> DataFrame:
     return feed_file_report(spark, layout, US.store, run_id_for(DEFAULT_RUN_TS))
 
 
-
 def feed_reconciliation(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Run a US export, then count what it wrote -- each feed file read back, and the
     committed ledger rows -- against the counts the run reported."""
@@ -401,3 +402,99 @@ def feed_reconciliation(spark: SparkSession, shop_dir: str) -> DataFrame:
     checks.append(("ledger", summary["ledger_rows"], committed))
     rows = [(name, int(expected), int(written), int(expected) == int(written)) for name, expected, written in checks]
     return spark.createDataFrame(rows, "item string, expected long, written long, matches boolean")
+
+
+def export_retry_after_other_run(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Run A stops before its commit, run B exports the same lines, then A is retried.
+
+    Returns what each run finally sent and recorded per order.  The retry finds
+    B's ledger rows, so it replaces its own feeds by what is still pending.
+    """
+    shop = read_shop(spark, shop_dir)
+    layout = fresh_layout(spark, "export_retry_after_other_run")
+    times = {"A": DEFAULT_RUN_TS, "B": DEFAULT_RUN_TS + dt.timedelta(hours=1)}
+    export_run(spark, shop, US, layout, times["A"], stop_before_commit=True)
+    summaries = {run: export_run(spark, shop, US, layout, times[run]) for run in ("B", "A")}
+    out = None
+    for run, summary in summaries.items():
+        run_id = run_id_for(times[run])
+        lines = spark.read.parquet(f"{layout.work(US.store, run_id)}/lines").filter(F.lit(summary["exported"]))
+        sent = feed_ops.feed_lines(lines, US.feed_statuses).groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("report_rows"), F.count_if(F.col("payment_flag") == "P").alias("payment_rows"))
+        if summary["exported"]:
+            rows = appended_rows(spark, layout, US, run_id).filter(F.col("order_type").isin(*RECORDED_TYPES))
+            recorded = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("ledger_rows"))
+        else:
+            recorded = spark.createDataFrame([], "order_id long, ledger_rows long")
+        found = sent.join(recorded, "order_id", "full").na.fill(0, ["report_rows", "payment_rows", "ledger_rows"])
+        found = found.select(F.lit(run).alias("run"), "order_id", "report_rows", "payment_rows", "ledger_rows")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+# Columns of the joint order-line record that another field of the store's record holds.
+JOINT_NAMES = {
+    "post_date": "order_ts", "post_status": "status", "product_id": "product_id_text",
+    "variation_id": "variation_id_text", "qty": "quantity", "line_subtotal": "sub_total", "line_tax": "item_tax",
+    "order_shipping": "shipping_fee", "order_currency": "currency_code", "price": "retail_price",
+    "customer_user": "customer_id", "billing_email": "email", "billing_phone": "telephone",
+    "billing_first_name": "bill_first", "billing_last_name": "bill_last", "billing_company": "bill_company",
+    "billing_address_1": "bill_addr1", "billing_address_2": "bill_addr2", "billing_city": "bill_city",
+    "billing_state": "bill_state", "billing_postcode": "bill_zip", "billing_country": "bill_country",
+    "shipping_first_name": "ship_first", "shipping_last_name": "ship_last", "shipping_company": "ship_company",
+    "shipping_address_1": "ship_addr1", "shipping_address_2": "ship_addr2", "shipping_city": "ship_city",
+    "shipping_state": "ship_state", "shipping_postcode": "ship_zip", "shipping_country": "ship_country",
+    "wc_moneris_card_type": "card_type", "wc_moneris_account_four": "card_last4",
+    "wc_moneris_card_expiry_date": "card_expiry",
+}
+JOINT_COLUMNS = """
+    store order_item_id order_id invoice_no order_item_type line_type post_date post_status product_id variation_id
+    sku model warehouse_sku description qty line_subtotal line_total line_tax unit_price order_total order_tax
+    order_shipping order_currency price wholesale_price payment_method paid_date customer_user user_role
+    billing_email billing_phone billing_first_name billing_last_name billing_company billing_address_1
+    billing_address_2 billing_city billing_state billing_postcode billing_country shipping_first_name
+    shipping_last_name shipping_company shipping_address_1 shipping_address_2 shipping_city shipping_state
+    shipping_postcode shipping_country wc_moneris_card_type wc_moneris_account_four wc_moneris_card_expiry_date
+    tax_code coupon_code affiliate_amount shipping_method shipping_code payment_flag""".split()
+
+
+def order_lines_both_stores(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """The enriched record of every pending line under each store's rules, with attribute names as the shop stores them.
+
+    Both stores read the same pending lines of one shop and ledger.
+    """
+    shop = read_shop(spark, shop_dir)
+    pending = materialize(with_attributes(materialize(open_lines(shop)), shop))
+    is_shipping = F.col("order_item_type") == "shipping"
+    records = [order_lines(shop, profile, pending=pending).withColumns({
+        "sku": F.when(is_shipping, F.col("model")).otherwise(F.coalesce("sku", F.lit(""))),
+        "line_total": F.when(is_shipping, F.coalesce("line_total", F.lit("0"))).otherwise(F.col("line_total")),
+    }).select(*[F.col(JOINT_NAMES.get(name, name)).alias(name) for name in JOINT_COLUMNS]) for profile in (US, CA)]
+    return records[0].unionByName(records[1])
+
+
+def refund_feed_us(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Credit notes: refunds of orders that an export recorded, with the sum refunded so far.
+
+    The rows are also written as a feed beside the other feeds.
+    """
+    shop = read_shop(spark, shop_dir)
+    recorded = shop.ledger.filter(F.col("processed") == "1").select("order_id")
+    refunds = (shop.posts.filter(F.col("post_type") == "shop_order_refund")
+               .select(F.col("id").alias("refund_id"), F.col("post_parent").alias("order_id"), F.col("post_date").alias("refund_date"))
+               .join(order_headers(shop.posts), "order_id", "left_semi").join(recorded, "order_id", "left_semi"))
+    details = flatten_attributes(shop.post_meta, "post_id", {"_refund_amount": "amount", "_refund_reason": "reason"},
+                                 owner_alias="refund_id")
+    totals = flatten_attributes(shop.post_meta, "post_id", {"_order_total": "order_total"}, owner_alias="order_id")
+    so_far = Window.partitionBy("order_id").orderBy("refund_date", "refund_id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = materialize(
+        refunds.join(details, "refund_id", "left").join(totals, "order_id", "left")
+        .withColumn("amount", as_decimal("amount"))
+        .select("refund_id", "order_id", F.concat(F.lit(US.invoice_prefix), F.col("order_id")).alias("invoice_no"),
+                "refund_date", "amount", F.coalesce("reason", F.lit("")).alias("reason"),
+                F.sum("amount").over(so_far).cast("decimal(28,2)").alias("refunded_to_date"),
+                as_decimal("order_total").alias("order_total")))
+    feed = rows.withColumns({"order_item_id": F.col("refund_id"), "row_seq": F.lit(0)})
+    path = fresh_layout(spark, "refund_feed_us").feed("refunds", US.store, run_id_for(DEFAULT_RUN_TS))
+    write_feed(feed, path, expected_rows=rows.count())
+    return rows

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import as_decimal, as_integer, is_decimal_text, is_integer_text, trimmed
+from orderloom.functions import as_decimal, as_integer, as_timestamp, is_decimal_text, is_integer_text, trimmed
 from orderloom.operators import lookups
 from orderloom.operators.lines import exportable_items, lines_with_header, open_lines, with_attributes
 from orderloom.operators.ranking import global_position
-from orderloom.plans.common import post_values, shop_orders
+from orderloom.plans.common import item_values, post_values, shop_orders
 from orderloom.profiles import PAID_STATUSES
 from orderloom.session import materialize, shared_work_root
 from orderloom.sources.shop import read_shop, read_table
@@ -204,3 +204,61 @@ def shipping_cost_conflicts(spark: SparkSession, shop_dir: str) -> DataFrame:
                  F.count_distinct("cost_value").alias("distinct_costs"),
                  F.max_by("cost_value", "order_item_id").alias("charged_cost"))
             .filter((F.col("shipping_items") >= 2) & (F.col("distinct_costs") >= 2)))
+
+
+def order_total_audit(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Paid orders whose charged total is not what their items, tax and shipping add up to.
+
+    Line totals are net of coupons.  Amounts that are missing or no number
+    count as 0; a total that is no number is reported without a difference.
+    """
+    shop = read_shop(spark, shop_dir)
+    orders = shop_orders(shop, paid_only=True).select("order_id")
+    items = (shop.order_items.filter(F.col("order_item_type").isin("line_item", "fee"))
+             .join(orders, "order_id", "left_semi").select("order_item_id", "order_id"))
+    amounts = item_values(shop.item_meta, {"_line_total": "line_total"})
+    items_total = (items.join(amounts, "order_item_id").groupBy("order_id")
+                   .agg(F.sum(as_decimal("line_total", 18, 4)).alias("items_total")))
+    charges = ("_order_tax", "_order_shipping", "_order_shipping_tax")
+    values = post_values(shop.post_meta, {key: key for key in ("_order_total", *charges)})
+    zero = F.lit(0).cast("decimal(18,4)")
+    expected = F.col("items_total")
+    for key in charges:
+        expected = expected + F.coalesce(as_decimal(key, 18, 4), zero)
+    audited = (orders.join(items_total, "order_id", "left").join(values, "order_id", "left")
+               .withColumn("items_total", F.coalesce("items_total", zero).cast("decimal(28,4)"))
+               .select("order_id", "items_total", expected.cast("decimal(28,4)").alias("expected"),
+                       as_decimal("_order_total", 18, 4).alias("order_total"))
+               .withColumn("difference", (F.col("order_total") - F.col("expected")).cast("decimal(28,4)")))
+    return audited.filter(F.col("order_total").isNull() | (F.abs("difference") >= 0.01))
+
+
+def resend_missed_lines(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Paid lines that no feed carried although the ledger blocks them, with the reason.
+
+    An order recorded before it was paid was never sent at all ('paid_later'),
+    unless it is paid on delivery.  Of other orders, the lines beyond the
+    recorded number were added after the export ('added_later').
+    """
+    shop = read_shop(spark, shop_dir)
+    lines = (lines_with_header(shop)
+             .filter(F.col("post_status").isin(*PAID_STATUSES) & (F.col("line_type") != "subscription"))
+             .select("order_item_id", "order_id", "line_type"))
+    recorded = (shop.ledger.filter(F.col("processed") == "1")
+                .groupBy("order_id", F.col("order_type").alias("line_type"))
+                .agg(F.max("processed_date").alias("recorded_at"), F.count(F.lit(1)).alias("recorded")))
+    payments = post_values(shop.post_meta, {"_paid_date": "paid_date", "_payment_method": "payment_method"})
+    paid_at = as_timestamp("paid_date")
+    pairs = (lines.groupBy("order_id", "line_type").agg(F.count(F.lit(1)).alias("lines"))
+             .join(recorded, ["order_id", "line_type"]).join(payments, "order_id", "left")
+             .withColumn("unsent", F.coalesce((F.col("recorded_at") < paid_at)
+                                              & ~F.col("payment_method").eqNullSafe("cod"), F.lit(False)))
+             .filter("unsent or lines > recorded")
+             .select("order_id", "line_type", "recorded_at", "unsent", (F.col("lines") - F.col("recorded")).alias("surplus")))
+    # Only orders with missed lines reach the ranking, each no larger than one order.
+    latest_first = Window.partitionBy("order_id", "line_type").orderBy(F.desc("order_item_id"))
+    return (lines.join(pairs, ["order_id", "line_type"])
+            .withColumn("place", F.row_number().over(latest_first))
+            .filter("unsent or place <= surplus")
+            .select("order_item_id", "order_id", "line_type", "recorded_at",
+                    F.when(F.col("unsent"), "paid_later").otherwise("added_later").alias("reason")))
