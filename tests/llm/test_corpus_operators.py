@@ -175,6 +175,22 @@ def test_repeated_and_near_lines_stay_once(spark):
     assert set(out) == {(2, "own line here"), (1, line + "\n"), (3, "last line"), (4, None), (4, "")}
 
 
+@pytest.mark.parametrize("words", [10, 27, 44, 99, 300])
+def test_lines_with_a_fifth_of_their_words_replaced_are_near(spark, words):
+    pick = random.Random(words)
+    rows = []
+    for i in range(30):
+        line = [pick.choice(WORDS) if pick.random() < 0.5 else f"w{''.join(pick.choices('abcdefgh', k=5))}" for _ in range(words)]
+        near, far = list(line), list(line)
+        for at in pick.sample(range(words), words // 5):
+            near[at] = "x" + "".join(pick.choices("abcdefgh", k=7))
+        for at in pick.sample(range(words), words // 5 + 1):
+            far[at] = "y" + "".join(pick.choices("abcdefgh", k=7))
+        rows += [(i, " ".join(line)), (100 + i, " ".join(near)), (200 + i, " ".join(far))]
+    out = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in out if r.n_removed} == set(range(100, 130))
+
+
 def test_edit_distance_matches_table():
     pick = np.random.default_rng(2)
     for _ in range(200):
