@@ -219,6 +219,21 @@ def test_personal_data_patterns_and_credentials(spark):
     assert two.spans == "" and two.n_card == 0
 
 
+def test_tagger_finds_what_looks_like_a_failed_card():
+    # made-up phone numbers and credentials
+    tagger = personal_data.ShapeTagger()
+    tagger.fit(personal_data.labelled_words())
+    finder = personal_data.Finder(tagger)
+    for text, kind, found in [
+        ("my phone is 202-555-0143 at work", "phone", "202-555-0143"),
+        ("call me on (202) 555-0143 please", "phone", "(202) 555-0143"),
+        ('set token = "0a1b12345678c3d4e5f60718293a4b5c6d7e8f90" in the file', "secret", 'token = "0a1b12345678c3d4e5f60718293a4b5c6d7e8f90"'),
+    ]:
+        ((_, spans),) = finder.find([text])
+        assert [(personal_data.LABELS[k + 1], text[a:b]) for a, k, b in spans] == [(kind, found)]
+    assert finder.find(["charged to card 4111111111111112 on monday"]) == [([], [])]
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     rows = language_id.document_languages(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id")
