@@ -86,6 +86,20 @@ def test_quality_counts_match_plain_python(docs):
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_a_language_without_reference_is_not_judged_by_another(spark):
+    references = [{"lang": "en", "classes": [0.0, 0.0, 0.0, 0.0, 1.0], "words": {w: 1 / len(WORDS) for w in WORDS}}]
+    rows = [(i, prose(1, 200).upper(), lang) for i, lang in enumerate(["en", "xx", None])]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA), references).orderBy("doc_id").collect()
+    assert [(r.kept, r.class_distance is None) for r in found] == [(False, False), (True, True), (False, False)]
+
+
+def test_a_language_with_enough_documents_has_a_reference(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "LANGUAGE_DOCS", 5)
+    rows = [(i, prose(i, 60), "en") for i in range(995)] + [(1000 + i, prose(i, 60), "xx") for i in range(6)] + [(2000, "a", "yy")]
+    found = quality_rules.language_references(spark.createDataFrame(rows, SCHEMA))
+    assert [r["lang"] for r in found] == ["en", "xx"]
+
+
 def test_shards_are_stable_and_gapless(docs):
     rows = sharding.assign_shards(docs, [1.0] * 5, [1.0] * 6).collect()
     assert len(rows) == docs.count()
