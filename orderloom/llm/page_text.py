@@ -37,24 +37,30 @@ CLOSES |= {"li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd
            "option": frozenset({"option"})}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
 BARRIER = frozenset("table ul ol dl div article section body html td th blockquote main".split())
-# Words in class, id or role that mark menus, notices, adverts and reader comments.
+# Words in class, id or role that mark menus, notices, adverts and reader comments,
+# unless the element turns out to be a wrapper around the article.
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies copyright disqus footer masthead menu modal nav navbar navigation newsletter notice notices
     pagination paywall popup promo promoted promotion related replies respond search share sharing sidebar signup skip
     social sponsor sponsored subscribe toolbar widget widgets complementary contentinfo""".split())
+# Text of this many characters outside links can be an article.
+LEAST_TEXT = 100
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "order", "chars", "link_chars", "tags", "link_tags", "density", "total", "aside")
+    __slots__ = ("tag", "parent", "parts", "order", "chars", "link_chars", "tags", "link_tags", "density", "total", "aside", "named")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool, order: int):
-        self.tag, self.parent, self.aside, self.order = tag, parent, aside, order
+    def __init__(self, tag: str, parent: Node | None, aside: bool, named: bool, order: int):
+        self.tag, self.parent, self.aside, self.named, self.order = tag, parent, aside, named, order
         self.parts: list = []  # texts and child nodes, in page order
+        self.clear()
+
+    def clear(self) -> None:
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
+def _is_aside(tag: str, parent: Node) -> bool:
     if tag in ASIDE:
         return True
     if tag == "header":  # a page's header, not the heading of its article
@@ -62,7 +68,11 @@ def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
         while node is not None and node.tag not in ("article", "main"):
             node = node.parent
         return node is None
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+    return False
+
+
+def _is_named_aside(tag: str, attributes: str) -> bool:
+    if tag in ("html", "body") or "=" not in attributes:
         return False
     return any(w in ASIDE_WORDS for found in NAMES.findall(attributes)
                for w in regex.split(r"[^a-z]+", regex.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(found)).lower()))
@@ -70,7 +80,7 @@ def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
 
 def parse(html: str) -> list[Node]:
     """The page's elements in page order, the root first.  Broken and cut-off markup is accepted."""
-    root = node = Node("html", None, False, 0)
+    root = node = Node("html", None, False, False, 0)
     nodes, at, size = [root], 0, len(html)
     while at < size:
         found = TOKEN.search(html, at)
@@ -100,7 +110,7 @@ def parse(html: str) -> list[Node]:
                 if up.tag in closes and up.parent is not None:
                     node = up.parent
                 up = up.parent
-        child = Node(tag, node, node.aside or _is_aside(tag, found[3], node), len(nodes))
+        child = Node(tag, node, node.aside or _is_aside(tag, node), _is_named_aside(tag, found[3]), len(nodes))
         nodes.append(child)
         node.parts.append(child)
         if tag in RAW:
@@ -142,6 +152,43 @@ def _measure(nodes: list[Node]) -> None:
             n.parent.total += n.density
 
 
+def _leave_out_named(nodes: list[Node]) -> None:
+    """Leave out the elements whose names mark them, except those around the article.
+
+    The article is the largest article or main element, or any with half as much
+    text.  On a page without these it is the densest subtree, if that lies with
+    the page's title or hardly any text is left elsewhere; else it may be a long
+    list of comments.
+    """
+    if not any(n.named for n in nodes):
+        return
+    _measure(nodes)
+    marked = [n for n in nodes if n.tag in ("article", "main") and n.chars]
+    marked = [n for n in marked if not n.named] or marked
+    if marked:
+        most = max(n.chars for n in marked)
+        around = {up for n in marked if 2 * n.chars >= most for up in _upwards(n)}
+    else:
+        around = set(_upwards(max(nodes, key=lambda n: (n.total, -n.order))))
+        inside, rest = set(), nodes[0].chars - nodes[0].link_chars
+        for n in nodes[1:]:
+            if n.parent in inside or n.named:
+                inside.add(n)
+                rest -= n.chars - n.link_chars if n.parent not in inside else 0
+        if rest >= LEAST_TEXT:
+            around &= {up for n in nodes if n.tag == "h1" and not n.aside for up in _upwards(n)}
+    for n in nodes[1:]:
+        n.aside = n.aside or n.parent.aside or n.named and n not in around and n.tag not in ("article", "main")
+    for n in nodes:
+        n.clear()
+
+
+def _upwards(node: Node | None) -> Iterator[Node]:
+    while node is not None:
+        yield node
+        node = node.parent
+
+
 def _belongs(part: Node, inside: bool, path: list[Node], threshold: float) -> bool:
     """Whether a part of the article's element is article text.
 
@@ -160,6 +207,7 @@ def main_text(html: str | None) -> str:
     without text outside menus and the like, gives an empty text.
     """
     nodes = parse(html or "")
+    _leave_out_named(nodes)
     _measure(nodes)
     best = max(nodes, key=lambda n: (n.total, -n.order))
     if not best.total:

@@ -149,6 +149,20 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert [page_text.main_text(x) for x in (None, "", "<p", "<script>x", "plain", "<div>" * 3000 + "deep")] == ["", "", "", "", "plain", "deep"]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("wrap", ["content-sidebar-wrap", "has-sidebar"])
+def test_page_text_keeps_an_article_in_a_wrapper_named_after_its_sidebar(tag, wrap):
+    # made-up page; the comments are longer than the article
+    story = "A paragraph of the story that is long enough to be read as text."
+    comments = "<p>I have a lot to say about this and will say it here at length.</p>" * 9
+    page = f"""<body><div>My site</div><div class="{wrap}"><{tag}><h1>News</h1><p>{story}</p><p>{story}</p></{tag}>
+    <div class="sidebar"><p>Other stories</p></div></div><div id="comments">{comments}</div>"""
+    short = page.replace(comments, "<p>Nice.</p>")
+    assert page_text.main_text(short) == f"News {story} {story}"
+    if tag == "article":
+        assert page_text.main_text(page) == f"News {story} {story}"
+
+
 def test_string_tiling_matches_brute_force():
     def brute(a, b, least):
         free_a, free_b, out = [True] * len(a), [True] * len(b), []
