@@ -30,3 +30,25 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one job, so that those no longer needed can go before the job ends."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+        self._written: set[str] = set()
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written as a Parquet table, and read back."""
+        path = f"{self._folder}/{name}"
+        df.write.parquet(path)
+        self._written.add(name)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete a table that ``save`` wrote; nothing may read it any more."""
+        self._written.remove(name)
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
