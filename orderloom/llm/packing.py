@@ -31,6 +31,8 @@ REMEMBERED_WORDS = 500_000
 # Texts encoded at a time, in characters; a longer text is encoded alone.
 BLOCK_CHARS = 4_000_000
 SEPARATORS = regex.compile("[\x1c-\x1f]")
+# New words are encoded in runs of this many, with a separator between them.
+RUN_WORDS = 50
 
 
 class WordTokenizer:
@@ -45,16 +47,25 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        (self._between,) = self._tokenizer.encode("\x1c", add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # Python also splits at four separators that the vocabulary takes as symbols.
-        words = [[text] if SEPARATORS.search(text) else text.split() for text in texts]
+        whole = {text for text in texts if SEPARATORS.search(text)}
+        words = [[text] if text in whole else text.split() for text in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
-        new = list(set().union(*words) - self._known.keys())
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
+        new = list(set().union(*words) - self._known.keys() - whole)
+        runs = [[text] for text in whole] + [new[i:i + RUN_WORDS] for i in range(0, len(new), RUN_WORDS)]
+        for run, found in zip(runs, self._tokenizer.encode_batch_fast([" \x1c ".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            if len(run) == 1:
+                self._known[run[0]] = ids.tobytes()
+                continue
+            raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._between)).tolist()
+            for word, low, high in zip(run, [0, *(end + 4 for end in ends)], [*ends, len(raw)]):
+                self._known[word] = raw[low:high]
         return [b"".join(map(self._known.__getitem__, each)) for each in words]
 
 
