@@ -26,7 +26,7 @@ from orderloom.operators.lines import (
 from orderloom.plans.common import item_values, post_values, shop_orders
 from orderloom.profiles import CA, US, StoreProfile
 from orderloom.session import materialize
-from orderloom.sources.shop import read_shop, read_table
+from orderloom.sources.shop import Shop, read_shop, read_table
 
 
 def has_enough_pending(lines: DataFrame, minimum: int) -> bool:
@@ -249,11 +249,16 @@ def card_brands(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def shipping_lines(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Pending shipping items as the pseudo-product lines the feeds show (all shipping flat)."""
-    shop = read_shop(spark, shop_dir)
-    lines = open_lines(shop).filter(F.col("order_item_type") == "shipping")
-    prices = lookups.last_shipping_of_lines(lines)
-    cost_or_zero = F.when(F.col("shipping_has_cost"), F.col("shipping_cost")).otherwise(F.lit("0"))
-    return lines.drop("cost_last", "has_cost").join(prices, "order_id", "left").select(
+    return shipping_lines_of(read_shop(spark, shop_dir))
+
+
+def shipping_lines_of(shop: Shop) -> DataFrame:
+    """A line per pending shipping item; all of an order's lines cost what its last shipping item costs."""
+    lines = materialize(open_lines(shop).filter(F.col("order_item_type") == "shipping"))
+    items = shop.order_items.join(lines.select("order_id"), "order_id", "left_semi")
+    prices = lookups.order_shipping_price(items, shop.item_meta)
+    cost_or_zero = F.when(F.col("has_cost"), F.col("shipping_cost")).otherwise(F.lit("0"))
+    return lines.join(prices, "order_id", "left").select(
         "order_item_id", "order_id",
         F.lit("SHIPPING - FLAT").alias("model"),
         F.lit("SHIPPING - FLAT").alias("warehouse_sku"),
