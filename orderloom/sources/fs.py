@@ -37,3 +37,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    fs, p = _fs_path(spark, folder)
+    fs.delete(p, True)

@@ -66,3 +66,15 @@ class LedgerStore:
          .partitionBy("run_id").parquet(self.runs_path))
         # a run without ledger rows leaves an empty folder as its mark
         fs.make_folder(self.spark, self.run_folder(run_id))
+
+    def restore(self, rows: DataFrame) -> None:
+        """Write the rows of many past runs, told apart by ``run_id``, into a store without runs.
+
+        Rows are dealt out in order of run and number, so that a large run is
+        shared by several tasks and small ones make few files.
+        """
+        if self.committed_runs():
+            raise ValueError(f"the ledger already has runs: {self.runs_path}")
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in RUN_SCHEMA.fields])
+        (out.repartitionByRange("run_id", "ledger_seq").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(self.runs_path))
