@@ -9,7 +9,7 @@ import pytest
 from compare import compare
 from orderloom.plans.common import all_reference_sql
 
-MODULES = ["analytics", "export_lines", "quality", "exports", "rebuild"]
+MODULES = ["analytics", "export_lines", "quality", "exports", "rebuild", "periods"]
 SLOW = {"export_run_us", "export_run_ca", "ledger_append_us", "ledger_append_exported_only_us",
         "export_rerun_after_stop", "subscription_ledger_us", "second_run_pending_us",
         "export_stream_ingest"}
