@@ -171,11 +171,13 @@ def first_pending_items(pending: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("pending_lines"))
 
 
-def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile) -> DataFrame:
+def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile, sent_before: bool = False) -> DataFrame:
     """Everything known per pending order, one row per order_id.
 
     Each lookup input is first semi-joined to the pending orders, so a run
     over a long history only pivots and reduces the rows of orders it exports.
+    Shipping is priced from the pending lines, which hold all shipping items of
+    their orders, unless some were ``sent_before``.
     """
     firsts = first_pending_items(pending)
     order_ids = firsts.select("order_id")
@@ -183,9 +185,11 @@ def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile) -> Data
     attrs = order_attributes(shop.post_meta.join(post_ids, "post_id", "left_semi"))
     items = shop.order_items.join(order_ids, "order_id", "left_semi")
     affiliates = lookups.order_affiliate_amounts(shop.referrals).join(order_ids, "order_id", "left_semi")
+    shipping = (lookups.order_shipping_price(items, shop.item_meta).withColumnRenamed("has_cost", "shipping_has_cost") if sent_before
+                else lookups.last_shipping_of_lines(pending))
     context = (firsts.join(attrs, "order_id", "left")
                .join(lookups.order_tax_and_coupon(items), "order_id", "left")
-               .join(lookups.last_shipping_of_lines(pending), "order_id", "left")
+               .join(shipping, "order_id", "left")
                .join(affiliates, "order_id", "left"))
     roles = lookups.customer_roles(shop.user_meta, profile.role_key)
     # Guests have no role; a key of their own spreads them over all tasks.
@@ -220,17 +224,18 @@ def unit_price_text(total_text: Column, qty_text: Column) -> Column:
 
 
 def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = None,
-                pending: DataFrame | None = None, skus: DataFrame | None = None) -> DataFrame:
+                pending: DataFrame | None = None, skus: DataFrame | None = None, sent_before: bool = False) -> DataFrame:
     """The enriched record of every pending line, about sixty fields, for one store.
 
     ``pending`` may be a materialized copy of ``pending_lines``; otherwise the
     pending lines are computed and checkpointed to the session's checkpoint
     folder (when one is set), because the order context reads them several
-    times.
+    times.  ``sent_before`` says that an order's earlier lines may be missing
+    from them because they are sent already.
     """
     if pending is None:
         pending = materialize(pending_lines(shop, ledger, skus))
-    context = order_context(shop, pending, profile)
+    context = order_context(shop, pending, profile, sent_before)
     lines = pending.join(context, "order_id", "inner")
     if profile.prefer_variation_sku:
         lines = lines.withColumn("variation_sku", F.col("variation_first_sku"))

@@ -122,13 +122,14 @@ def _read_json(spark: SparkSession, path: str) -> dict:
 
 def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: ExportLayout,
                run_ts: dt.datetime = DEFAULT_RUN_TS, run_id: str | None = None,
-               stop_before_commit: bool = False, sent: DataFrame | None = None) -> dict:
+               stop_before_commit: bool = False, sent: DataFrame | None = None, skus: DataFrame | None = None) -> dict:
     """Run one export for ``profile``; returns the run's counts.
 
     ``sent`` has the lines (order_item_id, order_id) that earlier runs of one
     continuous export carried.  What is pending then follows from the shop's
     own ledger and these lines, so a line added later to a sent order still
-    goes out, but without a second payment or packaging.
+    goes out, but without a second payment or packaging.  ``skus`` may be a
+    staged copy of ``lookups.skus``.
 
     ``stop_before_commit`` ends the run after its feeds and staged ledger rows
     are written, as a crash before the commit would.
@@ -149,15 +150,16 @@ def export_run(spark: SparkSession, shop: Shop, profile: StoreProfile, layout: E
                 and not (fs.is_complete(spark, f"{work}/summary") and not _read_json(spark, f"{work}/summary")["exported"]))
     if not reusable:
         # The staged SKU table makes each join on it a plain shuffle, whose hot products Spark can split.
-        lookups.skus(shop.post_meta).write.mode("overwrite").parquet(f"{work}/skus")
-        skus = spark.read.parquet(f"{work}/skus")
+        if skus is None:
+            lookups.skus(shop.post_meta).write.mode("overwrite").parquet(f"{work}/skus")
+            skus = spark.read.parquet(f"{work}/skus")
         found = open_lines(shop, ledger if sent is None else shop.ledger, skus)
         if sent is not None:
             found = found.join(sent, "order_item_id", "left_anti")
         found.write.mode("overwrite").parquet(f"{work}/open")
         with_attributes(spark.read.parquet(f"{work}/open"), shop, skus).write.mode("overwrite").parquet(f"{work}/pending")
         pending = spark.read.parquet(f"{work}/pending")
-        built = order_lines(shop, profile, pending=pending)
+        built = order_lines(shop, profile, pending=pending, sent_before=sent is not None)
         if sent is not None:
             paid = sent.select("order_id").distinct().withColumn("_paid", F.lit(True))
             built = built.join(paid, "order_id", "left").withColumns({
