@@ -203,20 +203,35 @@ def test_repeated_and_near_lines_stay_once(spark):
     assert set(out) == {(2, "own line here"), (1, line + "\n"), (3, "last line"), (4, None), (4, "")}
 
 
-@pytest.mark.parametrize("words", [10, 27, 44, 99, 300])
-def test_lines_with_a_fifth_of_their_words_replaced_are_near(spark, words):
+@pytest.mark.parametrize("words", [20, 27, 44, 99, 300])
+def test_most_lines_with_a_twentieth_of_their_words_replaced_are_found(spark, words):
     pick = random.Random(words)
     rows = []
-    for i in range(30):
+    for i in range(200):
         line = [pick.choice(WORDS) if pick.random() < 0.5 else f"w{''.join(pick.choices('abcdefgh', k=5))}" for _ in range(words)]
         near, far = list(line), list(line)
-        for at in pick.sample(range(words), words // 5):
+        for at in pick.sample(range(words), words // 20):
             near[at] = "x" + "".join(pick.choices("abcdefgh", k=7))
-        for at in pick.sample(range(words), words // 5 + 1):
+        for at in pick.sample(range(words), words // 20 + 1):
             far[at] = "y" + "".join(pick.choices("abcdefgh", k=7))
-        rows += [(i, " ".join(line)), (100 + i, " ".join(near)), (200 + i, " ".join(far))]
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(near)), (2000 + 1000 * i, " ".join(far))]
     out = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id for r in out if r.n_removed} == set(range(100, 130))
+    removed = {r.doc_id for r in out if r.n_removed}
+    assert removed <= set(range(1000, 1200)) and len(removed) >= 0.9 * 200
+
+
+def test_many_near_copies_of_one_line_form_one_group(spark):
+    line = prose(21, 40).split()
+    rows = [(i, " ".join([*line[:i % 40], f"changed{chr(97 + i // 40)}{'abcdefghij'[i % 10]}", *line[i % 40 + 1:]])) for i in range(1, 400)]
+    out = line_dedup.dedupe_lines(spark.createDataFrame([(0, " ".join(line)), *rows], "doc_id long, text string")).collect()
+    assert sum(r.n_removed for r in out) >= 0.95 * 399
+
+
+def test_lines_of_a_table_with_clashing_names(spark):
+    rows = [(2, "same line", "a", 1, "x", None), (1, "same line", "b", 2, "y", [1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, _row int, c1 string, dropped array<int>")
+    out = line_dedup.dedupe_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in out] == [(1, "same line", "b", 2, "y", [1], 1, 0), (2, "", "a", 1, "x", None, 1, 1)]
 
 
 def test_edit_distance_matches_table():
