@@ -3,7 +3,7 @@
 Every element of the page tree gets a density: characters per tag, lowered where
 much of the text is links.  An element's density sum adds up its children's; the
 subtree with the largest sum holds the article.  The lowest density on the path
-from there up to the body is the threshold below which parts are left out.
+from there up to the body is the threshold below which parts around it are left out.
 """
 
 from __future__ import annotations
@@ -190,14 +190,14 @@ def _upwards(node: Node | None) -> Iterator[Node]:
 
 
 def _belongs(part: Node, inside: bool, path: list[Node], threshold: float) -> bool:
-    """Whether a part of the article's element is article text.
+    """Whether a part around the article is article text.
 
-    Thin parts are left out where they are mostly links, and outside the best
-    subtree in any case, except for headings and inline text.
+    Everything ``inside`` the article is.  Around it, thin parts are left out,
+    except for inline text, and headings and neighbours that are not mostly links.
     """
-    if part.density >= threshold or part.tag in INLINE or part in path:
+    if inside or part.density >= threshold or part.tag in INLINE or part in path:
         return True
-    return part.link_chars * 2 <= part.chars and (inside or part.tag in HEADINGS or path[0].parent is part.parent)
+    return part.link_chars * 2 <= part.chars and (part.tag in HEADINGS or path[0].parent is part.parent)
 
 
 def main_text(html: str | None) -> str:
@@ -223,7 +223,7 @@ def main_text(html: str | None) -> str:
     threshold = min((n.density for n in path if n.density > 0), default=0.0)
 
     blocks, texts = [], []
-    todo: list = [(top, top is best)]
+    todo: list = [(top, top is best or top.tag in ("article", "main"))]
     while todo:
         part, inside = todo.pop()
         if part is None:

@@ -163,6 +163,20 @@ def test_page_text_keeps_an_article_in_a_wrapper_named_after_its_sidebar(tag, wr
         assert page_text.main_text(page) == f"News {story} {story}"
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<p><a href=/x>A paragraph that is one long link to another story</a></p>", "A paragraph that is one long link to another story"),
+    ("<ul><li><a href=/1>First source</a><li><a href=/2>Second source</a></ul>", "First source Second source"),
+    ("<div><p>Short end.</p></div>", "Short end."),
+])
+@pytest.mark.parametrize("first", [True, False])
+def test_page_text_keeps_thin_parts_of_a_named_article(part, text, first):
+    # made-up page
+    story = "A paragraph of the story that is long enough to be read as text, and then some."
+    body = f"<div><p>{story}</p><p>{story}</p><p>{story}</p></div>"
+    page = f"<body><nav><a href=/>Home</a></nav><article><h1>News</h1>{part if first else ''}{body}{'' if first else part}</article>"
+    assert page_text.main_text(page) == " ".join(["News", *[text] * first, story, story, story, *[text] * (not first)])
+
+
 def test_string_tiling_matches_brute_force():
     def brute(a, b, least):
         free_a, free_b, out = [True] * len(a), [True] * len(b), []
