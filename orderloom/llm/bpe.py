@@ -74,7 +74,6 @@ class BytePairEncoder:
             self._size[number] = len(text)
             self._shorter[number] = next((by_text[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in by_text), -1)
         self._tokens.make_automaton()
-        self._numbers = by_text
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -115,22 +114,20 @@ class BytePairEncoder:
                 # a merge on the right at equal order runs after the one at the boundary
                 until, b = right[0] + 1, right[1]
 
-    def _longest_token(self, word: str, at: int) -> int:
-        """The longest token that starts at ``at``."""
-        rest = word[at:]
-        size = self._tokens.longest_prefix(rest)
-        numbers = self._numbers
-        while (token := numbers.get(rest[:size])) is None:
-            size -= 1
-        return token
+    def _longest_tokens(self, word: str) -> list[int]:
+        """The longest token that starts at each letter, from one run of the matcher over the word."""
+        longest, size = [-1] * len(word), self._size
+        for last, token in self._tokens.iter(word):  # later ends come later, so the longest match stays
+            longest[last + 1 - size[token]] = token
+        return longest
 
     def encode_word(self, letters: str) -> list[int]:
         """The tokens of one word, given as byte letters."""
         word = self._inner(letters, True)
-        length, size, fits = len(word), self._size, self._fits
+        length, size, fits, longest = len(word), self._size, self._fits, self._longest_tokens(word)
         out: list[int] = []
         dead: set[int] = set()
-        at, token = 0, self._longest_token(word, 0)
+        at, token = 0, longest[0]
         while True:
             while token >= 0:
                 end = at + size[token]
@@ -146,7 +143,7 @@ class BytePairEncoder:
                 at = end
                 if at == length:
                     return out
-                token = self._longest_token(word, at)
+                token = longest[at]
             else:
                 dead.add(at)
                 token = out.pop()
