@@ -10,6 +10,7 @@ from compare import compare
 from orderloom.plans.common import all_reference_sql
 
 MODULES = ["analytics", "export_lines", "quality", "exports", "rebuild", "periods"]
+STREAMS = ["ingest", "volume"]
 SLOW = {"export_run_us", "export_run_ca", "ledger_append_us", "ledger_append_exported_only_us",
         "export_rerun_after_stop", "subscription_ledger_us", "second_run_pending_us",
         "export_stream_ingest"}
@@ -21,8 +22,10 @@ def _job(name):
         fn = getattr(mod, name, None)
         if fn is not None and fn.__module__ == mod.__name__:
             return fn
-    if name == "export_stream_ingest":
-        return importlib.import_module("orderloom.streaming.ingest").export_stream_ingest
+    for module in STREAMS:
+        fn = getattr(importlib.import_module(f"orderloom.streaming.{module}"), name, None)
+        if fn is not None:
+            return fn
     raise LookupError(name)
 
 
