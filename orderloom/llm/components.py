@@ -12,8 +12,8 @@ def _towards_minimum(edges: DataFrame) -> DataFrame:
     """Relink each node's neighbours to the smallest node seen from it.
 
     ``edges`` is (u, v).  The minimum per node is an aggregation with map-side
-    combine and is joined back, so a node with very many links is never
-    gathered in one task.
+    combine and is joined back.  One task joins all links of a node, row by row
+    and sorted on disk, so they need not fit in its memory.
     """
     lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
     return edges.join(lowest, "u").select("u", "v", F.least("u", "low").alias("low"))
