@@ -20,6 +20,8 @@ from orderloom.sources import fs
 from orderloom.sources.shop import table_path
 
 WINDOW_HOURS = 24
+# Arriving files are counted together up to this size, as every batch publishes all windows.
+BATCH_SIZE = 64 << 20
 WINDOW_SCHEMA = "window_start timestamp_ntz, orders long, paid long, failed long"
 
 
@@ -42,16 +44,17 @@ def day_windows(hours: DataFrame) -> DataFrame:
 
 
 def start_volume_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True):
+                        batch_size: int = BATCH_SIZE, available_now: bool = True):
     """Start counting the posts that arrive under ``source``; returns the running query.
 
-    Each micro-batch publishes all windows as ``<target>/version=<batch>``.  A
+    A micro-batch takes the files that have arrived, up to ``batch_size`` bytes
+    of them and one at least.  Each publishes all windows as ``<target>/version=<batch>``.  A
     batch repeated after a restart publishes the same version again.
     """
     def publish(hours: DataFrame, batch_id: int) -> None:
-        day_windows(hours).coalesce(1).write.mode("overwrite").parquet(f"{target}/version={batch_id}")
+        day_windows(hours).repartition(1).write.mode("overwrite").parquet(f"{target}/version={batch_id}")
 
-    posts = spark.readStream.schema(SHOP_SCHEMAS["posts"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    posts = spark.readStream.schema(SHOP_SCHEMAS["posts"]).option("maxBytesPerTrigger", batch_size).parquet(source)
     writer = hourly_orders(posts).writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from orderloom.schemas import SHOP_SCHEMAS
+from orderloom.sources import fs
 from orderloom.streaming.volume import latest_windows, start_volume_stream
 
 
@@ -26,3 +27,15 @@ def test_late_orders_correct_published_windows(spark, scratch):
     last = arrive((5, noon + dt.timedelta(minutes=59), "wc-failed", "shop_order"), (6, noon - hour, "wc-processing", "shop_order"))
     assert last[noon] == (2, 1, 1) and last[noon - hour] == (3, 2, 1) and last[noon - 24 * hour] == (1, 1, 0)
     assert last[weeks_later] == (1, 0, 0) and len(last) == 25 + 24
+
+
+def test_small_files_are_counted_together(spark, scratch):
+    rows = [(i, dt.datetime(2024, 3, 1, i), "wc-completed", "shop_order", 0, None) for i in range(6)]
+    spark.createDataFrame(rows, SHOP_SCHEMAS["posts"]).repartition(3).write.parquet(f"{scratch}/posts")
+    found = []
+    for target, size in (("together", {}), ("alone", {"batch_size": 1})):
+        target = f"{scratch}/{target}"
+        start_volume_stream(spark, f"{scratch}/posts", target, f"{target}-checkpoint", **size).awaitTermination()
+        found.append((len(fs.child_names(spark, target)), sorted(map(tuple, latest_windows(spark, target).collect()))))
+    assert [batches for batches, _ in found] == [1, 3]
+    assert found[0][1] == found[1][1] and len(found[0][1]) == 29
