@@ -41,6 +41,9 @@ from orderloom.sources.shop import Shop, read_shop, table_path
 ITEM_COLUMNS = [f.name for f in ORDER_ITEMS.fields]
 # Neighbouring order ids noted together.  Orders of one time lie close to each other.
 BLOCK_ORDERS = 1000
+# Arriving files are taken together up to this size.  Each batch reads the static
+# tables, so its cost must not be paid for every small file.
+BATCH_SIZE = 256 << 20
 
 
 def batch_run_id(batch_id: int) -> str:
@@ -48,9 +51,13 @@ def batch_run_id(batch_id: int) -> str:
 
 
 def start_export_stream(spark: SparkSession, items_source: str, shop: Shop, profile: StoreProfile,
-                        layout: ExportLayout, checkpoint: str, max_files_per_trigger: int = 1,
+                        layout: ExportLayout, checkpoint: str, batch_size: int = BATCH_SIZE,
                         clock=lambda: dt.datetime.now().replace(microsecond=0), available_now: bool = True):
-    """Start the streaming export; returns the running query."""
+    """Start the streaming export; returns the running query.
+
+    A micro-batch takes the files that have arrived, up to ``batch_size`` bytes
+    of them and one at least.
+    """
     skus_path = f"{layout.root}/skus/{uuid.uuid4().hex}"
     lookups.skus(shop.post_meta).write.parquet(skus_path)
     skus = spark.read.parquet(skus_path)
@@ -60,7 +67,7 @@ def start_export_stream(spark: SparkSession, items_source: str, shop: Shop, prof
         _export_arrived(spark, shop, profile, layout, clock(), batch_run_id(batch_id), skus)
 
     stream = (spark.readStream.schema(ORDER_ITEMS)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("maxBytesPerTrigger", batch_size)
               .parquet(items_source))
     writer = stream.writeStream.foreachBatch(export_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -76,7 +83,7 @@ def keep_arrived(batch: DataFrame, layout: ExportLayout, batch_id: int) -> None:
     path = f"{layout.root}/arrived/batch_id={batch_id}"
     batch.select(*ITEM_COLUMNS).write.mode("overwrite").parquet(path)
     items = batch.sparkSession.read.schema(ORDER_ITEMS).parquet(path)
-    items.select(order_block()).distinct().coalesce(1).write.mode("overwrite").parquet(f"{layout.root}/arrived_blocks/batch_id={batch_id}")
+    items.select(order_block()).distinct().repartition(1).write.mode("overwrite").parquet(f"{layout.root}/arrived_blocks/batch_id={batch_id}")
 
 
 def arrived_items(spark: SparkSession, layout: ExportLayout, batches: list[int]) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from orderloom.plans.exports import ExportLayout
 from orderloom.profiles import US
 from orderloom.sources.ledger_store import LedgerStore
-from orderloom.streaming.ingest import processed_pairs, start_export_stream
+from orderloom.streaming.ingest import arrived_batches, processed_pairs, start_export_stream
 from shopdata import ShopBuilder
 
 
@@ -69,3 +69,14 @@ def test_stream_batches_wait_export_and_resume(spark, scratch):
     assert sorted(r["order_id"] for r in rows) == [1, 1, 2, 3, 3]
     pairs = sorted(tuple(r) for r in processed_pairs(spark, shop, layout, "US").collect())
     assert pairs == [(1, "regular"), (2, "regular"), (3, "regular"), (4, "regular")]
+
+
+def test_small_files_are_exported_together(spark, scratch):
+    b = _shop().line(20, 2, "a", 900).line(30, 3, "b", 900)
+    shop, layout = b.build(spark), ExportLayout(f"{scratch}/out")
+    for item, order in ((20, 2), (30, 3)):
+        _drop(spark, f"{scratch}/incoming/{item}", [(item, "made-up line", "line_item", order)])
+    start_export_stream(spark, f"{scratch}/incoming/*/part-*.parquet", shop, US, layout, f"{scratch}/ckpt", clock=CLOCK).awaitTermination()
+    assert arrived_batches(spark, layout) == [0]
+    pairs = sorted(tuple(r) for r in processed_pairs(spark, shop, layout, "US").collect())
+    assert pairs == [(2, "regular"), (3, "regular"), (4, "regular")]
