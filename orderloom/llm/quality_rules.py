@@ -30,8 +30,6 @@ MIN_CHARS = 450
 MIN_COMMON = 50
 MAX_CLASS_DISTANCE = 0.22
 MAX_WORD_DISTANCE = 0.8
-# References are fitted on about this many documents with a known language.
-REFERENCE_DOCS = 10_000
 
 # What is left of a text without these are capitals, digits, punctuation and symbols.
 PLAIN = "[a-z\\x{80}-\\x{10FFFF} \\t-\\r]+"
@@ -84,24 +82,20 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_shares", F.when(F.col("_word_chars") > 0, F.array(*counts)))
 
 
-def language_references(docs: DataFrame, fit_docs: int = REFERENCE_DOCS) -> list[dict]:
+def language_references(docs: DataFrame) -> list[dict]:
     """Typical character-class shares and common-word shares of each well represented language.
 
-    They are fitted on about ``fit_docs`` of the documents with a language,
-    picked by a hash of doc_id and language, or on all if there are fewer.  Of a
-    rare language about ``LANGUAGE_DOCS`` are picked.  Class shares are medians
-    over the language's documents, so that unusual documents do not shift them.
+    They are fitted on all documents with such a language.  Class shares are
+    medians over the language's documents, so that unusual documents do not
+    shift them.
     """
-    docs = docs.where("lang is not null").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    total = docs.count()
-    least_docs = min(LANGUAGE_DOCS, LANGUAGE_SHARE * total)
-    sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).collect()}
-    if not sizes:
+    docs = docs.where("lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
+    sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    least_docs = min(LANGUAGE_DOCS, LANGUAGE_SHARE * sum(sizes.values()))
+    frequent = [lang for lang, n in sizes.items() if n >= least_docs]
+    if not frequent:
         return []
-    shares = {lang: min(1.0, max(fit_docs / total, LANGUAGE_DOCS / n)) for lang, n in sizes.items()}
-    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1_000_000)) < share * 1_000_000)
-    sized = _measured(picked)
+    sized = _measured(docs.where(F.col("lang").isin(frequent)))
     medians = [F.percentile_approx(F.col("_shares")[i], 0.5, 1000).alias(name) for i, name in enumerate(CLASSES)]
     by_lang = sized.groupBy("lang").agg(F.sum(F.size("_words")).alias("n_words"), *medians)
     known = {r.lang: r for r in by_lang.where("n_words > 0").collect()}

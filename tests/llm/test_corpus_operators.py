@@ -100,6 +100,13 @@ def test_a_language_with_enough_documents_has_a_reference(spark, monkeypatch):
     assert [r["lang"] for r in found] == ["en", "xx"]
 
 
+def test_references_count_the_words_of_all_documents(spark):
+    texts = F.when(F.col("id") % 3 == 0, "one two").otherwise("one")
+    docs = spark.range(15000).select(F.col("id").alias("doc_id"), texts.alias("text"), F.lit("en").alias("lang"))
+    (found,) = quality_rules.language_references(docs)
+    assert found["words"] == {"one": 0.75, "two": 0.25}
+
+
 def test_shards_are_stable_and_gapless(docs):
     rows = sharding.assign_shards(docs, [1.0] * 5, [1.0] * 6).collect()
     assert len(rows) == docs.count()
