@@ -4,7 +4,8 @@ Lines are normalised and collapsed to distinct ones, which get a SimHash
 fingerprint of their words.  Fingerprints are cut into blocks, in several
 orders of their bits, and lines that agree on a block meet.  Each is paired with
 the nearest ones that it meets, so a crowd of lines makes few pairs.  The pairs
-are verified by edit similarity over words, linked lines form groups, and the
+are verified by edit similarity over words, and linked lines form groups.  Near
+lines that met and are still in different groups are then verified as well.  The
 first occurrence of each group stays.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ LEAST_BLOCK_BITS = 12
 LINES_PER_BLOCK = 512
 # Near lines differ in no more bits than this, and unrelated ones hardly ever in so few.
 MOST_APART = 30
+# Fingerprints compared at a time.
+COMPARED = 1 << 16
 # Texts hashed at a time, in bytes.
 RUN_BYTES = 1 << 20
 # A lookup table with at most this many entries is sent to all tasks; a larger one is joined by a shuffle.
@@ -150,48 +153,68 @@ def block_plan(lines: int) -> list[np.ndarray]:
     return blocks[:needed]
 
 
-def _nearest(keys: np.ndarray, lines: np.ndarray, p0: np.ndarray, p1: np.ndarray) -> pa.RecordBatch:
-    """Pair each line with the nearest one before it and behind it under its key, if near enough; rows are sorted by key."""
-    apart, partner = np.full((2, len(keys)), BITS, np.uint8), np.zeros((2, len(keys)), np.int64)
-    p0, p1, at, step = p0.view(np.uint64), p1.view(np.uint64), np.arange(len(keys)), 0
-    while len(at):
-        step += 1
-        at = at[at + step < len(keys)]
-        at = at[keys[at] == keys[at + step]]
-        near = at[np.bitwise_count(p0[at] ^ p0[at + step]) <= MOST_APART]
-        differ = np.bitwise_count(p0[near] ^ p0[near + step]) + np.bitwise_count(p1[near] ^ p1[near + step])
-        for side, one, other in ((0, near, near + step), (1, near + step, near)):
-            closer = differ < apart[side, one]
-            apart[side, one[closer]], partner[side, one[closer]] = differ[closer], other[closer]
-    side, found = np.nonzero(apart <= MOST_APART)
-    a, b = lines[found], lines[partner[side, found]]
+def _close(keys: np.ndarray, p0: np.ndarray, p1: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All pairs of places with one key and near fingerprints, and their differing bits, in parts; rows are sorted by key."""
+    p0, p1 = p0.view(np.uint64), p1.view(np.uint64)
+    edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+    for low, high in zip(edges[:-1], edges[1:]):
+        rows = max(1, COMPARED // max(1, high - low))
+        for top in range(low, high - 1, rows):
+            side = slice(top, min(top + rows, high))
+            differ = (np.bitwise_count(p0[side, None] ^ p0[None, top:high])
+                      + np.bitwise_count(p1[side, None] ^ p1[None, top:high]))
+            one, other = np.nonzero(differ <= MOST_APART)
+            behind = other > one
+            if behind.any():
+                one, other = one[behind], other[behind]
+                yield one + top, other + top, differ[one, other]
+
+
+def _as_pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def near_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines that may be near, from ``distinct`` (line, n_words, p0, p1)."""
-    long_enough = distinct.where(F.col("n_words") >= LEAST_WORDS).select("line", "p0", "p1")
-    blocks = block_plan(long_enough.count())
+def _nearest(keys: np.ndarray, lines: np.ndarray, p0: np.ndarray, p1: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pair lines with the nearest ones under their key; a line with more near ones is also paired with itself."""
+    for one, other, differ in _close(keys, p0, p1):
+        kept = np.zeros(len(one), bool)
+        for end in (one, other):
+            order = np.lexsort((differ, end))
+            kept[order[np.diff(end[order], prepend=-1) > 0]] = True
+        more = np.unique(np.concatenate([one[~kept], other[~kept]]))
+        yield _as_pairs(lines[np.concatenate([one[kept], more])], lines[np.concatenate([other[kept], more])])
+
+
+def _across_groups(keys: np.ndarray, lines: np.ndarray, p0: np.ndarray, p1: np.ndarray, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pair each line with all near ones of other groups under its key."""
+    for one, other, _ in _close(keys, p0, p1):
+        apart = groups[one] != groups[other]
+        yield _as_pairs(lines[one[apart]], lines[other[apart]])
+
+
+def near_pairs(lines: DataFrame, blocks: list[np.ndarray], paired: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Distinct pairs (a, b) that ``paired`` finds among ``lines`` (line, p0, p1, ...) agreeing on a block."""
+    names = ["key", *lines.columns]
     weights = 1 << np.arange(len(blocks[0]), dtype=np.int64)
 
     def keyed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            lines, p0, p1 = (part.column(c).to_numpy() for c in range(3))
-            bits = np.unpackbits(np.stack([p0, p1], axis=1).view(np.uint8), axis=1)
+            halves = [part.column(c).to_numpy() for c in (1, 2)]
+            bits = np.unpackbits(np.stack(halves, axis=1).view(np.uint8), axis=1)
             for number, block in enumerate(blocks):
                 keys = bits[:, block] @ weights * len(blocks) + number
-                yield pa.RecordBatch.from_arrays([pa.array(keys), *part.columns], ["key", "line", "p0", "p1"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *part.columns], names)
 
     def met(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 4
+        held = [np.zeros(0, np.int64)] * len(names)
         for part in parts:
             held = [np.concatenate([h, part.column(c).to_numpy()]) for c, h in enumerate(held)]
             whole = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0  # the last key may go on
-            yield _nearest(*(h[:whole] for h in held))
+            yield from paired(*(h[:whole] for h in held))
             held = [h[whole:] for h in held]
-        yield _nearest(*held)
+        yield from paired(*held)
 
-    keys = long_enough.mapInArrow(keyed, "key long, line long, p0 long, p1 long")
+    keys = lines.mapInArrow(keyed, ", ".join(f"{name} long" for name in names))
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(met, "a long, b long").distinct()
 
 
@@ -200,9 +223,31 @@ def _lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SMALL_TABLE else table
 
 
-def line_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between near lines; ``texts`` is (row, text), where their words are read again."""
-    pairs = staged(near_pairs(distinct), "line-pairs")
+def line_groups(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, root) of the lines in a group of near ones, from ``distinct`` (line, n_words, p0, p1, first).
+
+    Links to the nearest lines form most groups.  Then lines with more near ones
+    are compared with all of those in other groups, which joins what is left.
+    """
+    lines = distinct.where(F.col("n_words") >= LEAST_WORDS).select("line", "p0", "p1")
+    blocks = block_plan(lines.count())
+    found = staged(near_pairs(lines, blocks, _nearest), "line-pairs")
+    tried = found.where("a < b")
+    groups = staged(components(line_links(tried, distinct, texts)), "line-groups")
+    crowded = found.where("a = b").select(F.col("a").alias("line"))
+    if crowded.isEmpty():
+        return groups
+    grouped = lines.join(crowded, "line").join(groups.toDF("line", "root"), "line", "left").select(
+        "line", "p0", "p1", F.coalesce("root", "line").alias("root"))
+    rest = near_pairs(grouped, blocks, _across_groups).join(tried, ["a", "b"], "left_anti")
+    links = staged(line_links(staged(rest, "line-pairs"), distinct, texts), "line-links")
+    if links.isEmpty():
+        return groups
+    return components(links.union(groups))
+
+
+def line_links(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of lines that are near; ``texts`` is (row, text), where their words are read again."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     wanted = distinct.join(ends, "line").groupBy("first.row").agg(F.collect_list(F.struct("first.place", "line")).alias("wanted"))
 
@@ -256,7 +301,7 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     distinct = staged(lines.groupBy("line").agg(
         F.min(order).alias("first"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("n_words", "p0", "p1")]), "distinct-lines")
 
-    roots = staged(components(line_links(distinct, numbered.select("row", F.col(text).alias("text")))), "line-groups")
+    roots = staged(line_groups(distinct, numbered.select("row", F.col(text).alias("text"))), "line-groups")
     linked = distinct.join(roots, distinct.line == roots.node).select("line", "root", "first")
     heads = linked.groupBy("root").agg(F.min("first").alias("head"))
     linked = linked.join(heads, "root").select("line", "head")

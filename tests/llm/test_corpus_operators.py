@@ -248,6 +248,16 @@ def test_many_near_copies_of_one_line_form_one_group(spark):
     assert sum(r.n_removed for r in out) >= 0.95 * 399
 
 
+def test_a_line_is_linked_although_its_nearest_ones_are_not_similar(spark):
+    # Made-up fingerprints: line 2 is nearer to 1 and 3 than to 0, but its words are those of 0.
+    texts = [(0, prose(5, 30)), (1, prose(6, 30)), (2, prose(5, 30) + " more"), (3, prose(7, 30))]
+    marks = {0: 0b1111, 1: 0b1, 2: 0, 3: 0b10}
+    distinct = spark.createDataFrame([(i, 30, marks[i], 0, (i, 0)) for i, _ in texts],
+                                     "line long, n_words int, p0 long, p1 long, first struct<row: long, place: int>")
+    groups = line_dedup.line_groups(distinct, spark.createDataFrame(texts, "row long, text string")).collect()
+    assert {(r.node, r.root) for r in groups} == {(0, 0), (2, 0)}
+
+
 def test_lines_of_a_table_with_clashing_names(spark):
     rows = [(2, "same line", "a", 1, "x", None), (1, "same line", "b", 2, "y", [1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, row string, _row int, c1 string, dropped array<int>")
