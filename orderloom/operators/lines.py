@@ -171,18 +171,25 @@ def first_pending_items(pending: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("pending_lines"))
 
 
-def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile, sent_before: bool = False) -> DataFrame:
+def pending_order_attributes(shop: Shop, pending: DataFrame) -> DataFrame:
+    """The order attributes of the orders that have pending lines."""
+    post_ids = first_pending_items(pending).select(F.col("order_id").alias("post_id"))
+    return order_attributes(shop.post_meta.join(post_ids, "post_id", "left_semi"))
+
+
+def order_context(shop: Shop, pending: DataFrame, profile: StoreProfile, sent_before: bool = False,
+                  attributes: DataFrame | None = None) -> DataFrame:
     """Everything known per pending order, one row per order_id.
 
     Each lookup input is first semi-joined to the pending orders, so a run
     over a long history only pivots and reduces the rows of orders it exports.
     Shipping is priced from the pending lines, which hold all shipping items of
-    their orders, unless some were ``sent_before``.
+    their orders, unless some were ``sent_before``.  ``attributes`` may be a
+    materialized copy of ``pending_order_attributes``.
     """
     firsts = first_pending_items(pending)
     order_ids = firsts.select("order_id")
-    post_ids = order_ids.withColumnRenamed("order_id", "post_id")
-    attrs = order_attributes(shop.post_meta.join(post_ids, "post_id", "left_semi"))
+    attrs = pending_order_attributes(shop, pending) if attributes is None else attributes
     items = shop.order_items.join(order_ids, "order_id", "left_semi")
     affiliates = lookups.order_affiliate_amounts(shop.referrals).join(order_ids, "order_id", "left_semi")
     shipping = (lookups.order_shipping_price(items, shop.item_meta).withColumnRenamed("has_cost", "shipping_has_cost") if sent_before
@@ -224,18 +231,21 @@ def unit_price_text(total_text: Column, qty_text: Column) -> Column:
 
 
 def order_lines(shop: Shop, profile: StoreProfile, ledger: DataFrame | None = None,
-                pending: DataFrame | None = None, skus: DataFrame | None = None, sent_before: bool = False) -> DataFrame:
+                pending: DataFrame | None = None, skus: DataFrame | None = None, sent_before: bool = False,
+                context: DataFrame | None = None) -> DataFrame:
     """The enriched record of every pending line, about sixty fields, for one store.
 
     ``pending`` may be a materialized copy of ``pending_lines``; otherwise the
     pending lines are computed and checkpointed to the session's checkpoint
     folder (when one is set), because the order context reads them several
     times.  ``sent_before`` says that an order's earlier lines may be missing
-    from them because they are sent already.
+    from them because they are sent already.  ``context`` may be a materialized
+    copy of ``order_context`` under the store's role key.
     """
     if pending is None:
         pending = materialize(pending_lines(shop, ledger, skus))
-    context = order_context(shop, pending, profile, sent_before)
+    if context is None:
+        context = order_context(shop, pending, profile, sent_before)
     lines = pending.join(context, "order_id", "inner")
     if profile.prefer_variation_sku:
         lines = lines.withColumn("variation_sku", F.col("variation_first_sku"))

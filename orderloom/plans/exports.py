@@ -39,7 +39,16 @@ from orderloom.operators.ledger_rows import (
     subscription_rows,
     with_sequence,
 )
-from orderloom.operators.lines import FLAT_SHIPPING_SKU, exportable_items, open_lines, order_headers, order_lines, with_attributes
+from orderloom.operators.lines import (
+    FLAT_SHIPPING_SKU,
+    exportable_items,
+    open_lines,
+    order_context,
+    order_headers,
+    order_lines,
+    pending_order_attributes,
+    with_attributes,
+)
 from orderloom.profiles import CA, US, StoreProfile
 from orderloom.schemas import LEDGER_COLUMNS
 from orderloom.session import materialize, shared_work_root
@@ -463,12 +472,16 @@ JOINT_COLUMNS = """
 def order_lines_both_stores(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The enriched record of every pending line under each store's rules, with attribute names as the shop stores them.
 
-    Both stores read the same pending lines of one shop and ledger.
+    Both stores read the same pending lines of one shop and ledger, and what is
+    known per order.  Both are staged, so that no task sorts all tables at once.
     """
     shop = read_shop(spark, shop_dir)
     pending = materialize(with_attributes(materialize(open_lines(shop)), shop))
+    attributes = materialize(pending_order_attributes(shop, pending))
+    contexts = {key: materialize(order_context(shop, pending, profile, attributes=attributes))
+                for key, profile in {p.role_key: p for p in (US, CA)}.items()}
     is_shipping = F.col("order_item_type") == "shipping"
-    records = [order_lines(shop, profile, pending=pending).withColumns({
+    records = [order_lines(shop, profile, pending=pending, context=contexts[profile.role_key]).withColumns({
         "sku": F.when(is_shipping, F.col("model")).otherwise(F.coalesce("sku", F.lit(""))),
         "line_total": F.when(is_shipping, F.coalesce("line_total", F.lit("0"))).otherwise(F.col("line_total")),
     }).select(*[F.col(JOINT_NAMES.get(name, name)).alias(name) for name in JOINT_COLUMNS]) for profile in (US, CA)]

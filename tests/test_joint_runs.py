@@ -20,6 +20,7 @@ def test_retry_after_other_run_records_nothing_again(spark, data_dir):
 def test_joint_lines_equal_each_store(spark, data_dir):
     shop_dir = f"{data_dir}/sf0.001"
     joint = exports.order_lines_both_stores(spark, shop_dir)
+    assert joint.inputFiles() == []  # the shop's tables are read once for both stores, before the last join
     columns = ["order_item_id", "invoice_no", "model", "warehouse_sku", "unit_price", "tax_code", "payment_flag"]
     for store, lines in (("US", export_lines.order_lines_us), ("CA", export_lines.order_lines_ca)):
         own, one = joint.where(F.col("store") == store).select(columns), lines(spark, shop_dir).select(columns)
