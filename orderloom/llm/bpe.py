@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderloom.llm.batches import text_runs
+
 WORD_END = "</w>"
 # Encoded words that a Python worker remembers, twice over: recent and older ones.
 REMEMBERED_WORDS = 250_000
@@ -224,7 +226,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = True
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec)
-        for part in parts:
+        for part in text_runs(parts, at):
             rows = [row(encoder, t.as_py()) for t in part.column(at)]
             new = [pa.array(list(column), kind) for column, (_, kind, _) in zip(zip(*rows) if rows else [[]] * len(added), added)]
             yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *(name for name, _, _ in added)])
