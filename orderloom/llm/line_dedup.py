@@ -2,26 +2,26 @@
 
 Lines are normalised and collapsed to distinct ones, which get a SimHash
 fingerprint of their words.  Fingerprints are cut into blocks, in several
-orders of their bits, and lines that agree on a block meet.  Each is paired with
-the nearest ones that it meets, so a crowd of lines makes few pairs.  The pairs
-are verified by edit similarity over words, and linked lines form groups.  Near
-lines that met and are still in different groups are then verified as well.  The
-first occurrence of each group stays.
+orders of their bits, and lines that agree on a block meet.  Those with a near
+fingerprint meet again with their words and are verified by edit similarity.
+Lines that are linked already are not compared again, so a group of near lines
+makes about as many links as it has lines.  The first occurrence of each group
+stays.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.batches import text_runs
 from orderloom.llm.components import components
 from orderloom.llm.staging import staged
 
@@ -45,18 +45,17 @@ LINES_PER_BLOCK = 512
 MOST_APART = 30
 # Fingerprints compared at a time.
 COMPARED = 1 << 16
-# Texts hashed at a time, in bytes.
-RUN_BYTES = 1 << 20
 # A lookup table with at most this many entries is sent to all tasks; a larger one is joined by a shuffle.
 SMALL_TABLE = 1_000_000
-# Each byte as eight counters in one number.
-COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
+# Words are counted in this many buckets to tell most different lines apart.
+BUCKETS = 64
 
 
-def line_words(text: str) -> list[tuple[int, list[bytes]]]:
-    """(line number, normalised words) of each line that has a word."""
+def line_words(text: str, wanted: Container[int] | None = None) -> list[tuple[int, list[bytes]]]:
+    """(line number, normalised words) of each line that has a word, or of the ``wanted`` ones among them."""
     plain = text.lower().encode("utf-8", "surrogatepass").translate(DIGITS, PUNCTUATION)
-    return [(number, words) for number, line in enumerate(plain.split(b"\n")) if (words := line.split())]
+    return [(number, words) for number, line in enumerate(plain.split(b"\n"))
+            if (wanted is None or number in wanted) and (words := line.split())]
 
 
 def line_fingerprints(hashes: np.ndarray, short: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -69,10 +68,10 @@ def line_fingerprints(hashes: np.ndarray, short: np.ndarray, sizes: np.ndarray)
     following[ends - 1] = 0
     following[~short] = 0
     features = hashes ^ np.roll(following, 1, axis=1)
-    # A counter holds up to 255, so longer lines are added up in parts.
+    # Eight one-byte counters are added as one number.  They hold up to 255, so longer lines are added up in parts.
     parts = (sizes + 254) // 255
     within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    counts = np.add.reduceat(COUNTERS[features], np.repeat(ends - sizes, parts) + 255 * within, axis=0).view(np.uint8)
+    counts = np.add.reduceat(np.unpackbits(features, axis=1).view(np.uint64), np.repeat(ends - sizes, parts) + 255 * within, axis=0).view(np.uint8)
     ones = np.add.reduceat(counts, np.cumsum(parts) - parts, axis=0, dtype=np.int64)
     return np.packbits(2 * ones > sizes[:, None], axis=1)
 
@@ -130,14 +129,6 @@ def similar_words(a: bytes, b: bytes, least: float) -> bool:
     return edit_distance(memoryview(a).cast("I"), memoryview(b).cast("I"), most) <= most
 
 
-def _runs(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows in runs whose texts, in the last column, have about RUN_BYTES bytes; a longer text is alone."""
-    sizes = pc.fill_null(pc.binary_length(part.column(part.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
-    run = np.cumsum(sizes, dtype=np.int64) // RUN_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), part.num_rows]
-    return (part.slice(low, high - low) for low, high in zip(edges[:-1], edges[1:]) if high > low)
-
-
 def block_plan(lines: int) -> list[np.ndarray]:
     """The blocks to search, each as the places of its bits.
 
@@ -153,49 +144,60 @@ def block_plan(lines: int) -> list[np.ndarray]:
     return blocks[:needed]
 
 
-def _close(keys: np.ndarray, p0: np.ndarray, p1: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All pairs of places with one key and near fingerprints, and their differing bits, in parts; rows are sorted by key."""
+def _block_masks(blocks: list[np.ndarray]) -> np.ndarray:
+    """The bits of each block as two numbers, in the order of the fingerprint's halves."""
+    marked = np.zeros((len(blocks), BITS), np.uint8)
+    for number, block in enumerate(blocks):
+        marked[number, block] = 1
+    return np.packbits(marked, axis=1).view(np.uint64)
+
+
+def _close(keys: np.ndarray, p0: np.ndarray, p1: np.ndarray, masks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places with one key and near fingerprints, in parts; rows are sorted by key.
+
+    A pair that agrees on several blocks comes under the first of them only.
+    """
     p0, p1 = p0.view(np.uint64), p1.view(np.uint64)
-    edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-    for low, high in zip(edges[:-1], edges[1:]):
-        rows = max(1, COMPARED // max(1, high - low))
+    edges = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1, append=keys[-1:] + 1))
+    several = np.diff(edges) > 1
+    for low, high in zip(edges[:-1][several].tolist(), edges[1:][several].tolist()):
+        earlier = masks[:keys[low] % len(masks)]
+        rows = max(1, COMPARED // (high - low))
         for top in range(low, high - 1, rows):
             side = slice(top, min(top + rows, high))
-            differ = (np.bitwise_count(p0[side, None] ^ p0[None, top:high])
-                      + np.bitwise_count(p1[side, None] ^ p1[None, top:high]))
-            one, other = np.nonzero(differ <= MOST_APART)
+            differ = np.bitwise_count(p0[side, None] ^ p0[None, top:high])
+            differ += np.bitwise_count(p1[side, None] ^ p1[None, top:high])
+            one, other = np.divmod(np.flatnonzero(differ <= MOST_APART), high - top)
             behind = other > one
-            if behind.any():
-                one, other = one[behind], other[behind]
-                yield one + top, other + top, differ[one, other]
-
-
-def _as_pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-
-def _nearest(keys: np.ndarray, lines: np.ndarray, p0: np.ndarray, p1: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pair lines with the nearest ones under their key; a line with more near ones is also paired with itself."""
-    for one, other, differ in _close(keys, p0, p1):
-        kept = np.zeros(len(one), bool)
-        for end in (one, other):
-            order = np.lexsort((differ, end))
-            kept[order[np.diff(end[order], prepend=-1) > 0]] = True
-        more = np.unique(np.concatenate([one[~kept], other[~kept]]))
-        yield _as_pairs(lines[np.concatenate([one[kept], more])], lines[np.concatenate([other[kept], more])])
-
-
-def _across_groups(keys: np.ndarray, lines: np.ndarray, p0: np.ndarray, p1: np.ndarray, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pair each line with all near ones of other groups under its key."""
-    for one, other, _ in _close(keys, p0, p1):
-        apart = groups[one] != groups[other]
-        yield _as_pairs(lines[one[apart]], lines[other[apart]])
-
-
-def near_pairs(lines: DataFrame, blocks: list[np.ndarray], paired: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Distinct pairs (a, b) that ``paired`` finds among ``lines`` (line, p0, p1, ...) agreeing on a block."""
-    names = ["key", *lines.columns]
-    weights = 1 << np.arange(len(blocks[0]), dtype=np.int64)
+            one, other = one[behind] + top, other[behind] + top
+            for m0, m1 in earlier:
+                if not len(one):
+                    break
+                first = ((p0[one] ^ p0[other]) & m0 | (p1[one] ^ p1[other]) & m1) != 0
+                one, other = one[first], other[first]
+            if len(one):
+                yield one, other
+
+
+def _whole_keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition, sorted by their first column, in parts that hold all rows of each key."""
+    held = None
+    for part in parts:
+        if part.num_rows:
+            held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([part])])
+            keys = held.column(0).to_numpy()
+            whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+            if whole:
+                yield held.slice(0, whole)
+                held = held.slice(whole)
+    if held:
+        yield held
+
+
+def near_fingerprints(lines: DataFrame, blocks: list[np.ndarray]) -> DataFrame:
+    """(key, line, p0, p1) of the ``lines`` (line, p0, p1) that have a near fingerprint under a block's key."""
+    schema, names = "key long, line long, p0 long, p1 long", ["key", "line", "p0", "p1"]
+    weights, masks = 1 << np.arange(len(blocks[0]), dtype=np.int64), _block_masks(blocks)
 
     def keyed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -206,16 +208,68 @@ def near_pairs(lines: DataFrame, blocks: list[np.ndarray], paired: Callable[...,
                 yield pa.RecordBatch.from_arrays([pa.array(keys), *part.columns], names)
 
     def met(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * len(names)
-        for part in parts:
-            held = [np.concatenate([h, part.column(c).to_numpy()]) for c, h in enumerate(held)]
-            whole = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0  # the last key may go on
-            yield from paired(*(h[:whole] for h in held))
-            held = [h[whole:] for h in held]
-        yield from paired(*held)
+        for part in _whole_keys(parts):
+            keys, lines, p0, p1 = (c.to_numpy() for c in part.columns)
+            near = np.zeros(len(keys), bool)
+            for one, other in _close(keys, p0, p1, masks):
+                near[one] = near[other] = True
+            yield pa.RecordBatch.from_arrays([pa.array(c[near]) for c in (keys, lines, p0, p1)], names)
+
+    return lines.mapInArrow(keyed, schema).repartition("key").sortWithinPartitions("key").mapInArrow(met, schema)
+
+
+class WordLists:
+    """The words of some lines, as 32-bit hashes, and which of the lines are linked."""
+
+    def __init__(self, words: list[bytes]):
+        self._words = words
+        self._sizes = np.array([len(w) // 4 for w in words], np.int64)
+        places = np.repeat(np.arange(len(words)) * BUCKETS, self._sizes) + np.frombuffer(b"".join(words), np.uint32) % BUCKETS
+        self._counts = np.bincount(places, minlength=len(words) * BUCKETS).astype(np.int16).reshape(-1, BUCKETS)
+        self._above = np.arange(len(words))
+
+    def _top(self, line: int) -> int:
+        above = self._above
+        while above[line] != line:
+            above[line] = line = above[above[line]]
+        return line
+
+    def link(self, one: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Link those of the pairs that are similar, and return the links that join two groups."""
+        while (self._above != (higher := self._above[self._above])).any():
+            self._above = higher
+        apart = self._above[one] != self._above[other]
+        one, other = one[apart], other[apart]
+        # An edit changes the number of words by one at most, and the counts of two buckets.
+        most = ((1 - SIMILARITY) * np.maximum(self._sizes[one], self._sizes[other]) + 1e-9).astype(np.int64)
+        maybe = np.abs(self._sizes[one] - self._sizes[other]) <= most
+        one, other, most = one[maybe], other[maybe], most[maybe]
+        maybe = np.abs(self._counts[one] - self._counts[other]).sum(axis=1, dtype=np.int64) <= 2 * most
+        for a, b in zip(one[maybe].tolist(), other[maybe].tolist()):
+            x, y = self._top(a), self._top(b)
+            if x != y and similar_words(self._words[a], self._words[b], SIMILARITY):
+                self._above[max(x, y)] = min(x, y)
+                yield a, b
+
+
+def line_links(near: DataFrame, words: DataFrame, blocks: list[np.ndarray]) -> DataFrame:
+    """Links (a, b) that connect all similar lines among those that are ``near`` (key, line, p0, p1) under a key.
+
+    ``words`` is (line, words).  Each part of a task returns fewer links than it has lines.
+    """
+    masks = _block_masks(blocks)
+
+    def linked(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_keys(parts):
+            keys, lines, p0, p1 = (c.to_numpy() for c in part.columns[:4])
+            lines, first, own = np.unique(lines, return_index=True, return_inverse=True)
+            lists = WordLists(part.column(4).take(pa.array(first)).to_pylist())
+            links = [link for one, other in _close(keys, p0, p1, masks) for link in lists.link(own[one], own[other])]
+            ends = lines[np.array(links, np.int64).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    keys = lines.mapInArrow(keyed, ", ".join(f"{name} long" for name in names))
-    return keys.repartition("key").sortWithinPartitions("key").mapInArrow(met, "a long, b long").distinct()
+    met = near.join(words, "line").select("key", "line", "p0", "p1", "words")
+    return met.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long")
 
 
 def _lookup(table: DataFrame) -> DataFrame:
@@ -226,51 +280,31 @@ def _lookup(table: DataFrame) -> DataFrame:
 def line_groups(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, root) of the lines in a group of near ones, from ``distinct`` (line, n_words, p0, p1, first).
 
-    Links to the nearest lines form most groups.  Then lines with more near ones
-    are compared with all of those in other groups, which joins what is left.
+    ``texts`` is (row, text), where the words of lines with a near fingerprint are read again.
     """
     lines = distinct.where(F.col("n_words") >= LEAST_WORDS).select("line", "p0", "p1")
     blocks = block_plan(lines.count())
-    found = staged(near_pairs(lines, blocks, _nearest), "line-pairs")
-    tried = found.where("a < b")
-    groups = staged(components(line_links(tried, distinct, texts)), "line-groups")
-    crowded = found.where("a = b").select(F.col("a").alias("line"))
-    if crowded.isEmpty():
-        return groups
-    grouped = lines.join(crowded, "line").join(groups.toDF("line", "root"), "line", "left").select(
-        "line", "p0", "p1", F.coalesce("root", "line").alias("root"))
-    rest = near_pairs(grouped, blocks, _across_groups).join(tried, ["a", "b"], "left_anti")
-    links = staged(line_links(staged(rest, "line-pairs"), distinct, texts), "line-links")
-    if links.isEmpty():
-        return groups
-    return components(links.union(groups))
-
-
-def line_links(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of lines that are near; ``texts`` is (row, text), where their words are read again."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = distinct.join(ends, "line").groupBy("first.row").agg(F.collect_list(F.struct("first.place", "line")).alias("wanted"))
+    near = staged(near_fingerprints(lines, blocks), "near-lines")
+    words = line_word_lists(distinct.join(near.select("line").distinct(), "line"), texts)
+    return components(line_links(near, words, blocks))
+
+
+def line_word_lists(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """(line, words) of ``lines`` (line, first), with the words as 32-bit hashes; ``texts`` is (row, text)."""
+    wanted = lines.groupBy("first.row").agg(F.collect_list(F.struct("first.place", "line")).alias("wanted"))
 
     def words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             lines, found = [], []
             for text, own in zip(part.column(0), part.column(1)):
                 own = {w["place"]: w["line"] for w in own.as_py()}
-                for place, each in line_words(text.as_py()):
-                    if place in own:
-                        lines.append(own[place])
-                        found.append(b"".join(xxhash.xxh3_128_digest(w)[:4] for w in each))
+                for place, each in line_words(text.as_py(), own):
+                    lines.append(own[place])
+                    found.append(b"".join([xxhash.xxh3_128_digest(w)[:4] for w in each]))
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(found, pa.binary())], ["line", "words"])
 
-    def verified(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            same = [similar_words(x.as_py(), y.as_py(), SIMILARITY) for x, y in zip(part.column(2), part.column(3))]
-            yield part.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
-
     read = texts.join(_lookup(staged(wanted, "wanted-lines")), "row").select("text", "wanted").mapInArrow(words, "line long, words binary")
-    read = staged(read.dropDuplicates(["line"]), "line-words")
-    full = pairs.join(read.toDF("a", "wa"), "a").join(read.toDF("b", "wb"), "b")
-    return full.select("a", "b", "wa", "wb").mapInArrow(verified, "a long, b long")
+    return read.dropDuplicates(["line"])
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:
@@ -290,7 +324,7 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     text = f"c{names.index('text')}"
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (each for part in parts for each in _runs(part)):
+        for part in text_runs(parts, 2):
             at, *columns = hashed_lines(part.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(at)) for c in (0, 1)), *map(pa.array, columns)],
                                              ["row", "doc_id", "place", "line", "n_words", "p0", "p1"])
@@ -316,7 +350,7 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     at = names.index("text")
 
     def rebuilt(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in text_runs(parts, at):
             texts, counts, removed = [], [], []
             for text, out in zip(part.column(at), part.column(len(names))):
                 text, out = text.as_py(), set(out.as_py() or ())

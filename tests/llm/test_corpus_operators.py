@@ -258,6 +258,17 @@ def test_a_line_is_linked_although_its_nearest_ones_are_not_similar(spark):
     assert {(r.node, r.root) for r in groups} == {(0, 0), (2, 0)}
 
 
+def test_a_crowd_of_near_lines_makes_fewer_links_than_it_has_lines():
+    # Made-up word hashes: 80 lines with one other word each, and as many that are not similar to any.
+    base = np.arange(30, dtype=np.uint32)
+    near, far = (np.tile(base, (80, 1)) for _ in range(2))
+    near[:, 7] = np.arange(80) + 1000
+    far[:, ::3] = np.arange(800).reshape(80, 10) + 5000
+    lists = line_dedup.WordLists([row.tobytes() for row in [*near, *far]])
+    links = list(lists.link(*np.triu_indices(160, 1)))
+    assert len(links) == 79 and {line for link in links for line in link} == set(range(80))
+
+
 def test_lines_of_a_table_with_clashing_names(spark):
     rows = [(2, "same line", "a", 1, "x", None), (1, "same line", "b", 2, "y", [1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, row string, _row int, c1 string, dropped array<int>")
