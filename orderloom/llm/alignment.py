@@ -100,15 +100,20 @@ def shared_groups(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray,
     return a_groups, b_groups
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter stands for in byte-level vocabularies."""
+    # A byte that prints stands for itself, the others for the letters from 256 on, in order.
+    printed = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in printed]
+    return {**{chr(b): b for b in printed}, **{chr(256 + i): b for i, b in enumerate(others)}}
+
+
 class ByteLevelEncoder:
     """A byte-level BPE vocabulary in a ``tokenizers`` file; special tokens in a text are plain text."""
 
     def __init__(self, spec: str):
         vocab = json.loads(spec)["model"]["vocab"]
-        # A byte that prints stands for itself, the others for the letters from 256 on, in order.
-        printed = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-        others = [b for b in range(256) if b not in printed]
-        letters = {**{chr(b): b for b in printed}, **{chr(256 + i): b for i, b in enumerate(others)}}
+        letters = byte_letters()
         self.texts = [b""] * (max(vocab.values()) + 1)
         for token, number in vocab.items():
             self.texts[number] = bytes(letters[c] for c in token)

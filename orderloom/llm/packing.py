@@ -10,18 +10,24 @@ the last sequence can be short.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderloom.llm.bpe import default_tokenizer
+from orderloom.llm.alignment import byte_letters
+from orderloom.llm.bpe import WORD_END, default_tokenizer
 from orderloom.llm.staging import staged
 
 SEQUENCE_TOKENS = 4096
@@ -33,16 +39,65 @@ BLOCK_CHARS = 4_000_000
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 # New words are encoded in runs of this many, with a separator between them.
 RUN_WORDS = 50
+# Latin, Cyrillic, common punctuation, kana, Chinese and Korean.  These letters are
+# composed already, every Unicode version treats them alike, and each has one small letter among them.
+PLAIN = [(0x00, 0x1B), (0x20, 0x12F), (0x131, 0x17F), (0x410, 0x44F), (0x2010, 0x2027), (0x3001, 0x3003), (0x3008, 0x3011),
+         (0x3041, 0x3094), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3)]
+# How the fast encoder's vocabularies prepare a text and split it into words.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+
+
+def _plain_class(kinds: str) -> str:
+    """The plain characters of these general categories, for use within brackets."""
+    return "".join(re.escape(chr(c)) for low, high in PLAIN for c in range(low, high + 1) if unicodedata.category(chr(c))[0] in kinds)
+
+
+class PlainTextEncoder:
+    """A word vocabulary for texts of plain characters, several times as fast as the ``tokenizers`` library.
+
+    Each word gets a blank behind it, which stands for the word end in the
+    tokens' bytes.  Blanks merge first, and then ids follow the order of merges.
+    """
+
+    def __init__(self, spec: dict):
+        letters, self._special = byte_letters(), [t["content"] for t in spec["added_tokens"]]
+        ranks = {bytes(letters[c] for c in token.removesuffix(WORD_END)) + b" " * token.endswith(WORD_END): number
+                 for token, number in spec["model"]["vocab"].items() if token not in self._special}
+        self._fast = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        inside = "".join(f"{re.escape(chr(low))}-{re.escape(chr(high))}" for low, high in PLAIN)
+        self._only_plain = re.compile(f"[{inside}]*").fullmatch
+        letter, digit = _plain_class("L"), _plain_class("N")
+        self._words = re.compile(f"[{letter}]+|'s|'t|'re|'ve|'m|'ll|'d|[{digit}]|[^\t-\r \x85\xa0{letter}{digit}]+").findall
+
+    @staticmethod
+    def fits(spec: dict) -> bool:
+        """Whether a ``tokenizers`` file has the rules and the order of ids that this encoder needs."""
+        model, before = spec["model"], (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        if model.get("end_of_word_suffix") != WORD_END or (spec.get("normalizer") or {}).get("normalizers") != NORMALIZERS:
+            return False
+        if [x.get("type") for x in before] != ["Split", "ByteLevel"] or before[0]["pattern"] != {"Regex": SPLIT}:
+            return False
+        merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
+        return [model["vocab"][m] for m in merges] == list(range(512, 512 + len(merges)))
+
+    def encode(self, text: str) -> bytes | None:
+        """The ids as little-endian unsigned 32-bit integers; None for a text with other characters or special tokens."""
+        if not self._only_plain(text) or any(token in text for token in self._special):
+            return None
+        return array("I", self._fast.encode_ordinary(" ".join(self._words(text.lower())) + " ")).tobytes()
 
 
 class WordTokenizer:
-    """The ``tokenizers`` library behind a memory of the words it has encoded.
+    """A fast encoder for plain texts, and for others the ``tokenizers`` library behind a memory of encoded words.
 
     Only for vocabularies whose words never span white space.
     """
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        rules = json.loads(spec)
+        self._plain = PlainTextEncoder(rules) if PlainTextEncoder.fits(rules) else None
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -51,6 +106,11 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        found = [self._plain.encode(text) if self._plain else None for text in texts]
+        others = iter(self._remembered([text for text, ids in zip(texts, found) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
+
+    def _remembered(self, texts: list[str]) -> list[bytes]:
         # Python also splits at four separators that the vocabulary takes as symbols.
         whole = {text for text in texts if SEPARATORS.search(text)}
         words = [[text] if text in whole else text.split() for text in texts]
@@ -69,6 +129,17 @@ class WordTokenizer:
         return [b"".join(map(self._known.__getitem__, each)) for each in words]
 
 
+_tokenizers: dict[int, WordTokenizer] = {}
+
+
+def _tokenizer(spec) -> WordTokenizer:
+    """This worker's tokenizer for a broadcast vocabulary, built once."""
+    if id(spec) not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[id(spec)] = WordTokenizer(spec.value)
+    return _tokenizers[id(spec)]
+
+
 def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """The texts in runs of about BLOCK_CHARS characters, with each run's first row."""
     first, block, chars = 0, [], 0
@@ -89,7 +160,7 @@ def encoded_partitions(docs: DataFrame, tokenizer_path: str, end_token: int) ->
     end = np.array([end_token], "<u4").tobytes()
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, number, before = WordTokenizer(spec.value), TaskContext.get().partitionId(), 0
+        tokenizer, number, before = _tokenizer(spec), TaskContext.get().partitionId(), 0
         for part in parts:
             for first, texts in _blocks(part.column(1)):
                 ids = [found + end for found in tokenizer.encode(texts)]

@@ -1,5 +1,7 @@
 """Packed sequences against a plain concatenation, on small rows made up for the test."""
 
+import json
+import random
 import zlib
 
 import numpy as np
@@ -54,3 +56,16 @@ def test_sequences_are_full_but_the_last(spark):
 
 def test_empty_table_has_no_pieces(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), default_tokenizer()).count() == 0
+
+
+def test_plain_texts_are_encoded_as_the_library_does():
+    spec = open(default_tokenizer(), encoding="utf-8").read()
+    fast, theirs = packing.PlainTextEncoder(json.loads(spec)), Tokenizer.from_str(spec)
+    assert packing.WordTokenizer(spec)._plain
+    every = [chr(c) for low, high in packing.PLAIN for c in range(low, high + 1)]
+    texts = [text for c in every for text in (c, f"a{c}b 1{c}{c}", f"'{c}.{c}'LL")]
+    pick = random.Random(7)
+    texts += ["".join(pick.choices("aeinorstTH'é1 .ß", k=pick.randint(1, 80))) for _ in range(20_000)]
+    for text, expected in zip(texts, theirs.encode_batch_fast(texts, add_special_tokens=False)):
+        assert np.frombuffer(fast.encode(text), "<u4").tolist() == expected.ids, repr(text)
+    assert fast.encode("x<|endoftext|>y") is fast.encode("e\u0301") is fast.encode("a\x1cb") is None
