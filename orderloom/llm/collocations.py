@@ -6,8 +6,9 @@ and rarer pairs as sorted lists.  Frequent pairs are numbered again in the same
 way, and a pair followed by a word is the next pair to count; so phrases grow by
 a word each time.  A phrase can only be frequent if all its parts are.
 
-The text is kept in chunks of coded words.  A chunk gets the numbers of its own
-words and pairs by a join, so no task needs the numbers of the whole corpus.
+The text is kept in chunks of coded words.  A chunk deals its pairs into buckets.
+A bucket adds up its pairs over all chunks, numbers the frequent ones, and gives
+each chunk the numbers of its own; so no task needs those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +36,23 @@ TILE = 1024
 TILES = 16
 # With fewer pairs than this, a tile is counted as a sorted list too.
 DENSE_FROM = 20_000
+# There is a bucket of pairs for this many chunks, so a bucket holds about as many pairs as they do.
+BUCKET_CHUNKS = 4
 # White space becomes a blank, and what ends a piece becomes a line break.
 MARKS = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" " + b"\n" * 9)
 # Stands between pieces; no text has this byte.
 BREAK = b"\xff"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from -1 on, all lowest bytes first and all highest last, which compresses well."""
+    return (numbers + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel() - 1
+
+
 def coded_chunks(docs: DataFrame) -> DataFrame:
     """(chunk, codes, langs, words, n): the texts as places in the chunk's own list of words, and how often each occurs."""
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +63,7 @@ def coded_chunks(docs: DataFrame) -> DataFrame:
             coded = np.concatenate(codes)
             words = [(place, lang, word) for lang, own in places.items() for word, place in own.items()]
             words.sort()
-            columns = [pa.array([number]), pa.array([coded.tobytes()]), pa.array([[lang for _, lang, _ in words]]),
+            columns = [pa.array([number]), pa.array([_packed(coded)]), pa.array([[lang for _, lang, _ in words]]),
                        pa.array([[None if word == BREAK else word.decode() for _, _, word in words]], pa.list_(pa.string())),
                        pa.array([np.bincount(coded, minlength=len(words))])]
             return pa.RecordBatch.from_arrays(columns, ["chunk", "codes", "langs", "words", "n"])
@@ -97,50 +110,82 @@ def pair_counts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.concatenate([x[i] for x in out]) for i in range(3))
 
 
-def _counted(number: int, words: np.ndarray, phrases: np.ndarray, size: int) -> pa.RecordBatch:
-    """A chunk with its pairs of a phrase of ``size`` words and the word behind it."""
+def _lists(starts: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Columns cut into lists at these places; the last list ends where the column does."""
+    edges = pa.array(np.append(starts, len(columns[0])).astype(np.int32))
+    return [pa.ListArray.from_arrays(edges, pa.array(column)) for column in columns]
+
+
+def _counted(number: int, words: np.ndarray, phrases: np.ndarray, size: int, buckets: int) -> pa.Table:
+    """A chunk in one row, and a row for each bucket of its pairs of a phrase of ``size`` words and the word behind it."""
     # The phrase that starts one word later must be frequent as well, which takes in the word behind.
     at = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0))
     at = at[at + size < len(words)]
-    columns = [pa.array([number]), pa.array([words.tobytes()]), pa.array([phrases.tobytes()])]
-    columns += [pa.array([x.astype(np.int32)]) for x in pair_counts(phrases[at], words[at + size])]
-    return pa.RecordBatch.from_arrays(columns, ["chunk", "words", "phrases", "a", "b", "n"])
-
-
-COUNTED = "chunk long, words binary, phrases binary, a array<int>, b array<int>, n array<int>"
-
-
-def _numbered_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks with the numbers of their words in place of the codes, -1 for rare words and breaks."""
-    for part in parts:
-        for at in range(part.num_rows):
-            codes = np.frombuffer(part["codes"][at].as_py(), np.int32)
-            numbers = np.full(int(codes.max()) + 1, -1, np.int32)
-            if part["found"][at].is_valid:
-                found = part["found"][at].values
-                numbers[found.field("place").to_numpy()] = found.field("id").to_numpy()
-            yield _counted(part["chunk"][at].as_py(), numbers[codes], numbers[codes], 1)
-
-
-def _numbered_phrases(size: int):
-    """Chunks whose phrases have grown to ``size`` words."""
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for at in range(part.num_rows):
-                words, phrases = (np.frombuffer(part[c][at].as_py(), np.int32) for c in ("words", "phrases"))
-                longer = np.full(len(words), -1, np.int32)
-                if part["found"][at].is_valid:
-                    found = part["found"][at].values
-                    a, b, ids = (found.field(c).to_numpy().astype(np.int64) for c in ("a", "b", "id"))
-                    keys = a << 32 | b
-                    order = np.argsort(keys)
-                    keys, ids = keys[order], ids[order]
-                    own = phrases[:len(words) - size + 1].astype(np.int64) << 32 | words[size - 1:]
-                    own[(phrases[:len(own)] < 0) | (words[size - 1:] < 0)] = -1
-                    place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                    longer[:len(own)] = np.where(keys[place] == own, ids[place], -1)
-                yield _counted(part["chunk"][at].as_py(), words, longer, size)
-    return batches
+    a, b, n = (x.astype(np.int32) for x in pair_counts(phrases[at], words[at + size]))
+    mixed = (a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    bucket = (mixed >> np.uint64(33)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    own, starts = np.unique(bucket[order], return_index=True)
+    none = [None] * len(own)
+    columns = [pa.array(np.full(len(own) + 1, number)), pa.array([None, *own.tolist()], pa.int32()),
+               pa.array([_packed(words), *none], pa.binary()), pa.array([_packed(phrases), *none], pa.binary()),
+               *_lists(np.append(0, starts), a[order], b[order], n[order])]
+    return pa.Table.from_arrays(columns, ["chunk", "bucket", "words", "phrases", "a", "b", "n"])
+
+
+COUNTED = "chunk long, bucket int, words binary, phrases binary, a array<int>, b array<int>, n array<int>"
+
+
+def _numbered_words(buckets: int):
+    """A chunk with the numbers of its words in place of the codes, -1 for rare words and breaks."""
+    def chunk(coded: pa.Table, found: pa.Table) -> pa.Table:
+        codes = _unpacked(coded["codes"][0].as_py())
+        numbers = np.full(int(codes.max()) + 1, -1, np.int32)
+        numbers[found["place"].to_numpy()] = found["id"].to_numpy()
+        return _counted(coded["chunk"][0].as_py(), numbers[codes], numbers[codes], 1, buckets)
+    return chunk
+
+
+def _numbered_phrases(size: int, buckets: int):
+    """A chunk whose phrases have grown to ``size`` words."""
+    def chunk(counted: pa.Table, found: pa.Table) -> pa.Table:
+        words, phrases = (_unpacked(counted[c][0].as_py()) for c in ("words", "phrases"))
+        longer = np.full(len(words), -1, np.int32)
+        a, b, ids = (pc.list_flatten(found[c]).to_numpy() for c in ("a", "b", "id"))
+        if len(ids):
+            keys = a.astype(np.int64) << 32 | b
+            order = np.argsort(keys)
+            keys, ids = keys[order], ids[order]
+            own = phrases[:len(words) - size + 1].astype(np.int64) << 32 | words[size - 1:]
+            own[(phrases[:len(own)] < 0) | (words[size - 1:] < 0)] = -1
+            place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            longer[:len(own)] = np.where(keys[place] == own, ids[place], -1)
+        return _counted(counted["chunk"][0].as_py(), words, longer, size, buckets)
+    return chunk
+
+
+def _frequent_pairs(least: int, buckets: int, returned: bool):
+    """The frequent pairs of a bucket in a row without a chunk and, if ``returned``, those of each chunk in its own row."""
+    def bucket(pairs: pa.Table) -> pa.Table:
+        a, b, n = (pc.list_flatten(pairs[c]).to_numpy() for c in ("a", "b", "n"))
+        keys, place = np.unique(a.astype(np.int64) << 32 | b, return_inverse=True)
+        total = np.bincount(place, n).astype(np.int64)
+        frequent = np.flatnonzero(total >= least)
+        frequent = frequent[np.argsort(-total[frequent], kind="stable")]
+        # Buckets take turns, so numbers follow the frequency over all buckets too, nearly.
+        ids = np.full(len(keys), -1, np.int32)
+        ids[frequent] = np.arange(len(frequent)) * buckets + pairs["bucket"][0].as_py()
+        columns = [(keys[frequent] >> 32).astype(np.int32), keys[frequent].astype(np.int32), total[frequent], ids[frequent]]
+        chunks, starts = [None], np.zeros(1, np.int64)
+        if returned:
+            row = np.repeat(np.arange(pairs.num_rows), pc.list_value_length(pairs["a"]).to_numpy())
+            kept = np.flatnonzero(ids[place] >= 0)
+            rows, first = np.unique(row[kept], return_index=True)
+            chunks += pairs["chunk"].to_numpy()[rows].tolist()
+            starts = np.append(starts, len(frequent) + first)
+            columns = [np.append(x, y[kept]) for x, y in zip(columns, (a, b, n, ids[place]))]
+        return pa.Table.from_arrays([pa.array(chunks, pa.int64()), *_lists(starts, *columns)], ["chunk", "a", "b", "n", "id"])
+    return bucket
 
 
 def ranked(tables: Workspace, name: str, counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -173,24 +218,26 @@ def frequent_phrases(docs: DataFrame, least: int, most_words: int) -> tuple[Data
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     words = ranked(tables, "words", counts.where(F.col("n") >= least), ["lang", "word"])
     found = own.select("chunk", "place", "lang", "word").join(words.select("lang", "word", "id"), ["lang", "word"])
-    found = found.groupBy("chunk").agg(F.collect_list(F.struct("place", "id")).alias("found"))
-    counted = tables.save("counted-1", chunks.select("chunk", "codes").join(found, "chunk", "left").mapInArrow(_numbered_words, COUNTED))
+    buckets = chunks.count() // BUCKET_CHUNKS + 1
+    coded, found = chunks.select("chunk", "codes").groupBy("chunk"), found.select(F.col("chunk").alias("home"), "place", "id").groupBy("home")
+    counted = tables.save("counted-1", coded.cogroup(found).applyInArrow(_numbered_words(buckets), COUNTED))
     tables.drop("chunks")
 
     level = words.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
     single, every = level.select(F.col("id").alias("b"), F.col("phrase").alias("word")), level
     for size in range(2, most_words + 1):
-        pairs = counted.select("chunk", F.inline(F.arrays_zip("a", "b", "n")))
-        more = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        grown = ranked(tables, f"pairs-{size}", more, ["a", "b"])
+        dealt = counted.where("bucket is not null").select("bucket", "chunk", "a", "b", "n").groupBy("bucket")
+        pairs = tables.save(f"pairs-{size}", dealt.applyInArrow(
+            _frequent_pairs(least, buckets, size < most_words), "chunk long, a array<int>, b array<int>, n array<long>, id array<int>"))
         if size < most_words:
-            found = pairs.select("chunk", "a", "b").join(grown.select("a", "b", "id"), ["a", "b"])
-            found = found.groupBy("chunk").agg(F.collect_list(F.struct("a", "b", "id")).alias("found"))
-            longer = counted.select("chunk", "words", "phrases").join(found, "chunk", "left").mapInArrow(_numbered_phrases(size), COUNTED)
-            counted = tables.save(f"counted-{size}", longer)
+            texts = counted.where("bucket is null").select("chunk", "words", "phrases").groupBy("chunk")
+            found = pairs.where("chunk is not null").select("chunk", "a", "b", "id").groupBy("chunk")
+            counted = tables.save(f"counted-{size}", texts.cogroup(found).applyInArrow(_numbered_phrases(size, buckets), COUNTED))
         tables.drop(f"counted-{size - 1}")
+        grown = pairs.where("chunk is null").select(F.inline(F.arrays_zip("a", "b", "n", "id")))
         level = tables.save(f"phrases-{size}", grown.join(level.select(F.col("id").alias("a"), "lang", "phrase"), "a").join(single, "b").select(
             "id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.lit(size).alias("size"), "n"))
+        tables.drop(f"pairs-{size}")
         every = every.union(level)
     return every.drop("id"), totals
 

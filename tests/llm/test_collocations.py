@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from orderloom.llm import collocations
@@ -61,6 +63,22 @@ def test_pairs_are_counted_in_and_outside_tiles(monkeypatch):
     assert {(x, y): n for x, y, n in found} == Counter(zip(a.tolist(), b.tolist()))
 
 
+def test_buckets_add_up_pairs_and_chunks_get_numbers_of_their_own():
+    pick = np.random.default_rng(6)
+    texts = [pick.integers(-1, 30, 2_000).astype(np.int32) for _ in range(3)]
+    counted = pa.concat_tables([collocations._counted(i, t, t, 1, 4) for i, t in enumerate(texts)])
+    assert all((collocations._unpacked(p.as_py()) == t).all() for p, t in zip(counted["words"].drop_null(), texts))
+    own = [Counter(p for p in zip(t[:-1].tolist(), t[1:].tolist()) if min(p) >= 0) for t in texts]
+    total = sum(own, Counter())
+    rows = [row for bucket in range(4) for row in collocations._frequent_pairs(8, 4, True)(
+        counted.filter(pc.equal(counted["bucket"], bucket))).to_pylist()]
+    numbers = {(a, b): i for r in rows if r["chunk"] is None for a, b, i in zip(r["a"], r["b"], r["id"])}
+    assert numbers.keys() == {p for p, n in total.items() if n >= 8} and len(set(numbers.values())) == len(numbers)
+    for chunk, pairs in enumerate(own):
+        found = {(a, b): i for r in rows if r["chunk"] == chunk for a, b, i in zip(r["a"], r["b"], r["id"])}
+        assert found == {p: i for p, i in numbers.items() if p in pairs}
+
+
 def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
     big = 3_000_000_019
     rows = [("en", "a", 1, big), ("en", "b", 1, big + 2), ("en", "a b", 2, big - 5)]
